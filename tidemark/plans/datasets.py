@@ -36,6 +36,19 @@ class Datasets:
         self.home_nation = home_nation
         self.rules = rules
 
+    def materialize(self, names: list[str]) -> "Datasets":
+        """Compute the named datasets once and cut their lineage.
+
+        Each is written with a reliable ``checkpoint()`` into the session's checkpoint
+        folder (shared storage on a cluster) and replaced by the stored copy, so every
+        table derived from it afterwards reads the stored rows instead of recomputing
+        the chain, and a lost executor costs a re-read, not a recomputation.  Name
+        upstream datasets before their dependants.
+        """
+        for name in names:
+            self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+        return self
+
     # Bronze -------------------------------------------------------------------------
     @cached_property
     def envelope_report(self) -> DataFrame:
@@ -143,6 +156,17 @@ class Datasets:
         return analysis.headline_series(self.raw.observations)
 
 
+# Datasets that feed many others, in dependency order: computed once when a job
+# builds many tables together (refresh, validation).
+SHARED_DATASETS = [
+    "population_records",
+    "clean_observations",
+    "clean_series",
+    "clean_population",
+    "fact_productivity",
+    "trailing_metrics",
+]
+
 # Tables of each layer, in dependency order within the layer.
 LAYER_TABLES: dict[str, list[str]] = {
     "silver": ["clean_observations", "clean_series", "clean_population", "enrich_observations"],

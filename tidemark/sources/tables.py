@@ -25,6 +25,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core before CPU-heavy parsing.
+
+    A large table stored as one unsplittable file (a single Parquet row group) is read
+    by one task; parsing and map-side combining then run single-threaded.  When the
+    scan has fewer partitions than the session's default parallelism it is spread
+    round-robin; a table stored as many files (the normal case at scale) already has
+    more splits than cores and is left untouched, so no extra shuffle is added there.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 @dataclass
 class RawInputs:
     """Lazily opened raw tables of one landing folder.
@@ -50,7 +65,7 @@ class RawInputs:
 
     @cached_property
     def observations(self) -> DataFrame:
-        return self.table("pr_data_current")
+        return spread(self.table("pr_data_current"))
 
     @cached_property
     def series(self) -> DataFrame:
