@@ -12,12 +12,14 @@ from ``file://`` folders.
 from __future__ import annotations
 
 import os
+import sys
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,6 +100,9 @@ def land_files(plan: DataFrame, dest_dir: str, run_id: str, fetch: Fetch = http_
     summarising it never repeats the downloads.
     """
     spark = plan.sparkSession
+    # The copy functions run in executor Python workers; ship them by value so the
+    # executors need no installed copy of this library.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     n = tasks or spark.sparkContext.defaultParallelism
     work = plan.select("file_name", "source_url", "source_modified_at", "change_type").repartition(n, "file_name")
     attempts = work.mapInPandas(_copier(dest_dir, run_id, fetch), schema=AUDIT_SCHEMA)

@@ -64,6 +64,19 @@ def listing_entries(listings: DataFrame, prefix: str = FILE_PREFIX) -> DataFrame
     )
 
 
+def last_entry_per_file(entries: str) -> Column:
+    """Entries of one page keeping, per file name, only the last listed one (in-row).
+
+    Used where grouping across rows is not available (streams); pages list a bounded
+    number of files, so the pairwise look-ahead stays small.
+    """
+    arr = F.col(entries)
+    return F.filter(
+        arr,
+        lambda e, i: ~F.exists(F.slice(arr, i + 2, F.greatest(F.size(arr), F.lit(1))), lambda o: o["file_name"] == e["file_name"]),
+    )
+
+
 def parse_listing(listings: DataFrame, prefix: str = FILE_PREFIX) -> DataFrame:
     """One row per productivity-file entry of every listing page.
 
