@@ -76,6 +76,16 @@ def series_period_lookup(fact: DataFrame, series: DataFrame, period: str = HEADL
     )
 
 
+def population_gaps(fact: DataFrame) -> DataFrame:
+    """Observation years without a home-nation population figure, with how many fact
+    rows (and series) miss their population because of it."""
+    return (
+        fact.where(F.col("population").isNull())
+        .groupBy("year")
+        .agg(F.count(F.lit(1)).alias("observations"), F.count_distinct("series_id").alias("series_count"))
+    )
+
+
 def series_by_keyword(dim: DataFrame, keyword: str = SEARCH_KEYWORD) -> DataFrame:
     """Series whose label contains ``keyword``, ignoring case."""
     return dim.where(F.lower("series_label").contains(keyword.lower())).select(

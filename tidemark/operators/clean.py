@@ -85,8 +85,17 @@ def clean_observations(raw: DataFrame) -> DataFrame:
 
     Among repeated keys the largest value wins, then footnote_codes descending with
     NULLs last.  Columns: series_id, year, period, value, footnote_codes, period_type.
+
+    Rows missing a key field carry a NULL value into the aggregate, and groups whose
+    best value is NULL are dropped afterwards.  That is the same as dropping such rows
+    first (NULL sorts lowest), but it keeps the filter on the aggregate's output:
+    Catalyst cannot push it down into the scan, so each field is parsed once, after any
+    re-spreading of the input, instead of once for the filter and again for the rows.
     """
-    deduped = keep_greatest(readable_observations(raw), OBSERVATION_KEY, ["value", "footnote_codes"])
+    typed = read_observation_fields(raw)
+    complete = F.col("series_id").isNotNull() & F.col("year").isNotNull() & F.col("period").isNotNull()
+    candidates = typed.select(*OBSERVATION_KEY, F.when(complete, F.col("value")).alias("value"), "footnote_codes")
+    deduped = keep_greatest(candidates, OBSERVATION_KEY, ["value", "footnote_codes"]).where(F.col("value").isNotNull())
     return deduped.select(*RAW_OBSERVATION_COLUMNS, period_type("period").alias("period_type"))
 
 

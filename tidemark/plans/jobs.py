@@ -190,6 +190,11 @@ def series_period_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.series_period_lookup(ds.fact_productivity, ds.headline_series)
 
 
+def population_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Observation years lacking a home-nation population figure."""
+    return analysis.population_gaps(datasets_for(spark, source_dir).fact_productivity)
+
+
 def series_by_keyword(spark: SparkSession, source_dir: str) -> DataFrame:
     """Series whose label mentions hourly compensation."""
     return analysis.series_by_keyword(datasets_for(spark, source_dir).dim_series)
