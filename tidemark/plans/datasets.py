@@ -18,13 +18,16 @@ Dependency order::
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from tidemark.operators import analysis, anomaly, clean, enrich, metrics, serving
 from tidemark.operators.anomaly import DEFAULT_RULES, ScoringRules
+from tidemark.session import shared_dir
 from tidemark.sources.envelopes import flatten_records, validate_envelopes
+from tidemark.sources.layers import LayerStore
 from tidemark.sources.tables import RawInputs
 
 
@@ -36,17 +39,19 @@ class Datasets:
         self.home_nation = home_nation
         self.rules = rules
 
-    def materialize(self, names: list[str]) -> "Datasets":
+    def materialize(self, names: list[str], store: LayerStore | None = None) -> "Datasets":
         """Compute the named datasets once and cut their lineage.
 
-        Each is written with a reliable ``checkpoint()`` into the session's checkpoint
-        folder (shared storage on a cluster) and replaced by the stored copy, so every
-        table derived from it afterwards reads the stored rows instead of recomputing
-        the chain, and a lost executor costs a re-read, not a recomputation.  Name
-        upstream datasets before their dependants.
+        Each is written as a Parquet table in ``store`` (by default a fresh folder under
+        the session's shared checkpoint folder) and replaced by the stored copy, so
+        every table derived from it afterwards reads the stored rows - with column
+        pruning - instead of recomputing the chain, and a lost executor costs a
+        re-read, not a recomputation.  Name upstream datasets before their dependants.
         """
+        spark = self.raw.spark
+        target = store or LayerStore(spark, f"{shared_dir(spark)}/materialized-{uuid.uuid4().hex}")
         for name in names:
-            self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+            self.__dict__[name] = target.write(getattr(self, name), "shared", name)
         return self
 
     # Bronze -------------------------------------------------------------------------
