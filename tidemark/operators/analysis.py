@@ -86,6 +86,54 @@ def population_gaps(fact: DataFrame) -> DataFrame:
     )
 
 
+def population_coverage(population: DataFrame) -> DataFrame:
+    """Per nation: the span of years with a population figure and the runs of years
+    missing inside that span.
+
+    Columns: nation_id, nation (name of the latest year), first_year, last_year,
+    years_covered, missing_count, missing_ranges (array of (first_missing,
+    last_missing) in year order).  Rows without a nation id are left out.
+
+    Gaps are found with one lag per nation rather than by listing every year of the
+    span, so a span of junk years cannot blow up the row count; the window partition
+    and the collected gap list hold at most one entry per covered year of a nation.
+    """
+    rows = population.where(F.col("nation_id").isNotNull()).select("nation_id", "nation", "year")
+    previous = F.lag("year").over(Window.partitionBy("nation_id").orderBy("year"))
+    gaps = (
+        rows.select("nation_id", "year", previous.alias("previous_year"))
+        .where(F.col("year") - F.col("previous_year") > 1)
+        .groupBy("nation_id")
+        .agg(
+            F.sum(F.col("year") - F.col("previous_year") - 1).alias("missing_count"),
+            F.sort_array(
+                F.collect_list(
+                    F.struct(
+                        (F.col("previous_year") + 1).alias("first_missing"),
+                        (F.col("year") - 1).alias("last_missing"),
+                    )
+                )
+            ).alias("missing_ranges"),
+        )
+    )
+    spans = rows.groupBy("nation_id").agg(
+        F.max_by("nation", "year").alias("nation"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.count(F.lit(1)).alias("years_covered"),
+    )
+    no_gaps = F.array().cast("array<struct<first_missing:int,last_missing:int>>")
+    return spans.join(gaps, on="nation_id", how="left").select(
+        "nation_id",
+        "nation",
+        "first_year",
+        "last_year",
+        "years_covered",
+        F.coalesce("missing_count", F.lit(0).cast("bigint")).alias("missing_count"),
+        F.coalesce("missing_ranges", no_gaps).alias("missing_ranges"),
+    )
+
+
 def series_by_keyword(dim: DataFrame, keyword: str = SEARCH_KEYWORD) -> DataFrame:
     """Series whose label contains ``keyword``, ignoring case."""
     return dim.where(F.lower("series_label").contains(keyword.lower())).select(

@@ -195,6 +195,11 @@ def population_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.population_gaps(datasets_for(spark, source_dir).fact_productivity)
 
 
+def population_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per nation, the years with a population figure and the missing runs between them."""
+    return analysis.population_coverage(datasets_for(spark, source_dir).clean_population)
+
+
 def series_by_keyword(spark: SparkSession, source_dir: str) -> DataFrame:
     """Series whose label mentions hourly compensation."""
     return analysis.series_by_keyword(datasets_for(spark, source_dir).dim_series)
