@@ -111,6 +111,20 @@ POPULATION_CONTEXT_COLUMNS = [
     "population_rolling_3_year_avg",
 ]
 
+GAP_CROSSING_COLUMNS = [
+    "series_id",
+    "year",
+    "period",
+    "qoq_compared_year",
+    "qoq_compared_period",
+    "qoq_quarters_apart",
+    "qoq_crosses_gap",
+    "yoy_compared_year",
+    "yoy_compared_period",
+    "yoy_quarters_apart",
+    "yoy_crosses_gap",
+]
+
 GAP_COLUMNS = ["series_id", "gap_count", "missing_quarters", "first_missing_year", "first_missing_quarter"]
 
 
@@ -336,3 +350,39 @@ def quarter_gaps(observations: DataFrame) -> DataFrame:
         first_year.alias("first_missing_year"),
         (first - first_year * 4).cast("int").alias("first_missing_quarter"),
     )
+
+
+def gap_crossing_changes(observations: DataFrame) -> DataFrame:
+    """Quarterly rows whose row-based changes compare against the wrong quarter.
+
+    Quarter-over-quarter changes use the previous row and year-over-year changes the
+    row four back, so after a missing quarter they silently compare against an older
+    quarter.  Listed are the rows where the previous row is not the previous quarter
+    (``qoq_crosses_gap``) or the row four back is not the same quarter a year earlier
+    (``yoy_crosses_gap``), with the year and period each change actually compares
+    against and how many quarters apart it is.  Rows with no earlier row (or fewer
+    than four) have nothing to compare and are not listed for that change.
+
+    One window per series ordered by quarter index; cleaned series hold one row per
+    quarter, so a window partition is bounded by the length of the history.
+    """
+    idx = F.col("year") * 4 + F.substring("period", 3, 1).cast("int")
+    indexed = observations.where(F.col("period_type") == QUARTERLY).select("series_id", "year", "period", idx.alias("_idx"))
+    w = series_window(order="_idx")
+    lagged = indexed.select(
+        "series_id",
+        "year",
+        "period",
+        F.lag("year", 1).over(w).alias("qoq_compared_year"),
+        F.lag("period", 1).over(w).alias("qoq_compared_period"),
+        (F.col("_idx") - F.lag("_idx", 1).over(w)).alias("qoq_quarters_apart"),
+        F.lag("year", 4).over(w).alias("yoy_compared_year"),
+        F.lag("period", 4).over(w).alias("yoy_compared_period"),
+        (F.col("_idx") - F.lag("_idx", 4).over(w)).alias("yoy_quarters_apart"),
+    )
+    flagged = lagged.select(
+        "*",
+        F.coalesce(F.col("qoq_quarters_apart") > 1, F.lit(False)).alias("qoq_crosses_gap"),
+        F.coalesce(F.col("yoy_quarters_apart") > 4, F.lit(False)).alias("yoy_crosses_gap"),
+    )
+    return flagged.where(F.col("qoq_crosses_gap") | F.col("yoy_crosses_gap")).select(*GAP_CROSSING_COLUMNS)

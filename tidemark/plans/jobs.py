@@ -130,6 +130,11 @@ def quarter_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return metrics.quarter_gaps(datasets_for(spark, source_dir).clean_observations)
 
 
+def gap_crossing_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarterly rows whose quarter-over-quarter or year-over-year change crosses a gap."""
+    return metrics.gap_crossing_changes(datasets_for(spark, source_dir).clean_observations)
+
+
 # Statistical -------------------------------------------------------------------------
 
 
