@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import chat_format, contamination, line_dedup, personal_data, repetition, token_counts, token_files
+from tidemark.llm import chat_format, contamination, line_dedup, mixing, near_duplicates, personal_data, repetition, token_counts, token_files, toxicity
 from tidemark.llm.storage import new_folder
 from tidemark.sources.tables import read_table
 
@@ -58,6 +58,27 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; labels of a third of the ids are held out for tests of the scores."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.fit(docs, read_table(spark, folder, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence")
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes."""
+    drawn = mixing.draw_documents(read_table(spark, folder, "documents"))
+    return drawn.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 of 100 three-word shingles."""
+    like = near_duplicates.Similarity(words=3, percent=85)
+    return near_duplicates.find_near_duplicates(read_table(spark, folder, "documents"), like)
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, counted in flat token files."""
     return token_counts.count_tokens(read_table(spark, folder, "documents"), new_folder(spark, "flat-tokens"), tokenizer_path(), FLAT_END)

@@ -45,7 +45,7 @@ def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
-def _rolling(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
+def rolling_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
     """Polynomial hashes of the slices ``values[start:end]``, wherever they stand."""
     up, down = _powers(base, 1 << max(12, len(values).bit_length()))
     sums = np.zeros(len(values) + 1, np.uint64)
@@ -53,7 +53,7 @@ def _rolling(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int
     return (sums[ends] - sums[starts]) * down[starts]
 
 
-def _mix(hashes: np.ndarray) -> np.ndarray:
+def mix(hashes: np.ndarray) -> np.ndarray:
     hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
     return hashes ^ (hashes >> np.uint64(29))
 
@@ -86,14 +86,14 @@ def measure(text: bytes, rules: RepetitionRules) -> dict[str, int | float | bool
     n_words = len(starts)
     chars = np.concatenate([[0], np.cumsum(~WHITE_SPACE[raw] & ((raw & 0xC0) != 0x80))])
     word_chars, sizes = int(chars[-1]), chars[ends] - chars[starts]
-    words = _mix(_rolling(BYTE_VALUES[raw], starts, ends, BYTE_BASE))
+    words = mix(rolling_hashes(BYTE_VALUES[raw], starts, ends, BYTE_BASE))
 
     n_repeat_words, shares = 0, {}
     for span in sorted({rules.repeat_window, *rules.ngram_limits}):
         n_repeats = 0.0
         if n_words >= span:
             at = np.arange(n_words - span + 1)
-            many, again = _repeats(_rolling(words, at, at + span, WORD_BASE))
+            many, again = _repeats(rolling_hashes(words, at, at + span, WORD_BASE))
             if span == rules.repeat_window and many.any():
                 n_repeat_words = int(_covered(many, span, n_words).sum())
             if span in rules.ngram_limits and again.any():
