@@ -35,6 +35,15 @@ def map_arrow(
     return df.mapInArrow(function, schema)
 
 
+def deal(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` repartitioned by ``keys`` over as many tasks as the session's shuffles have.
+
+    For few or small rows that take long: adaptive execution, which goes by bytes, would
+    gather them in one task.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def cut(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder, without its lineage.
 

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import cut
+from tidemark.llm.common import cut, deal
 
 WORDS = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -106,7 +106,7 @@ def draw_slots(sources: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     s = s.withColumns({"first": F.coalesce(F.sum("n_slots").over(before), F.lit(0)), "all_slots": F.sum("n_slots").over(Window.partitionBy())})
     chunks = s.where("n_slots > 0").withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n_slots") - 1) / CHUNK))))
     start = F.col("chunk") * CHUNK
-    slots = chunks.repartition("source", "chunk").withColumn("slot", F.explode(F.sequence(start, F.least(start + CHUNK, F.col("n_slots")) - 1)))
+    slots = deal(chunks, "source", "chunk").withColumn("slot", F.explode(F.sequence(start, F.least(start + CHUNK, F.col("n_slots")) - 1)))
     slots = slots.withColumns({"pass_no": F.floor(F.col("slot") / F.col("n_blocks")), "rank": F.col("slot") % F.col("n_blocks"), "dealt": F.col("first") + F.col("slot")})
     slots = permute(slots.withColumn("block", F.col("rank")), "block", "n_blocks", F.col("pass_no"), key)
     slots = permute(slots, "dealt", "all_slots", F.lit("shards"))
@@ -136,7 +136,8 @@ def draw_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: f
     blocks = F.sequence(F.floor(F.col("offset") / block_words), F.floor((end - 1) / block_words))
     pieces = placed.where("size > 0").withColumn("block", F.explode(blocks))
     slots = draw_slots(targets, block_words).select(F.col("source").alias("s"), F.col("block").alias("b"), "pass_no", "words")
-    drawn = pieces.join(slots, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")), "left")
+    # There are as many slots as blocks, which Spark can't tell beforehand: no broadcast.
+    drawn = pieces.join(slots.hint("merge"), F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")), "left")
     start = F.greatest(F.col("block") * block_words, F.col("offset"))
     n = F.greatest(F.least(F.col("block") * block_words + F.coalesce("words", F.lit(0)), end) - start, F.lit(0))
     part = F.struct(F.col("pass_no").cast("long").alias("pass_no"), (start - F.col("offset")).alias("first"), n.alias("n"))
