@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import as_bytes, cut, map_arrow
+from tidemark.llm.common import as_bytes, cut, deal, map_arrow
 from tidemark.llm.components import connected_components
 from tidemark.llm.repetition import BYTE_BASE, BYTE_VALUES, WHITE_SPACE, WORD_BASE, mix, rolling_hashes
 
@@ -143,7 +143,7 @@ def _links_within(groups: DataFrame, compare: Callable[[list[pa.Array]], tuple[n
         return pa.record_batch({name: pa.array(np.concatenate(part), pa.int64()) for name, part in zip("ab", zip(*found, strict=True), strict=True)})
 
     key = groups.columns[0]
-    return map_arrow(groups.repartition(key).sortWithinPartitions(key), run, "a long, b long").distinct()
+    return map_arrow(deal(groups, key).sortWithinPartitions(key), run, "a long, b long").distinct()
 
 
 def _similar_signatures(like: Similarity) -> Callable[[list[pa.Array]], tuple[np.ndarray, np.ndarray]]:

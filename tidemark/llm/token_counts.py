@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import cut, map_arrow
+from tidemark.llm.common import cut, deal, map_arrow
 from tidemark.llm.storage import locate, new_file
 from tidemark.llm.tokenizing import word_encoder
 
@@ -78,7 +78,7 @@ def scan_separators(files: DataFrame, end_id: int) -> DataFrame:
                 ends = pa.array([np.flatnonzero(ids == end_id) + start], pa.list_(pa.int64()))
                 yield pa.record_batch({"file": [address], "start": pa.array([start], pa.int64()), "ends": ends})
 
-    starts = map_arrow(files.select("file").distinct(), blocks, "file string, start long").repartition("file", "start")
+    starts = deal(map_arrow(files.select("file").distinct(), blocks, "file string, start long"), "file", "start")
     found = cut(map_arrow(starts, search, "file string, start long, ends array<long>"))
     before = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     stitched = found.select(

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm import simple8b
-from tidemark.llm.common import cut, map_arrow
+from tidemark.llm.common import cut, deal, map_arrow
 from tidemark.llm.storage import locate, new_file
 from tidemark.llm.tokenizing import word_encoder
 
@@ -168,4 +168,4 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 yield from documents(address, start)
 
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
-    return map_arrow(files.select("file", "start").repartition(F.col("file")), run, schema)
+    return map_arrow(deal(files.select("file", "start"), "file"), run, schema)
