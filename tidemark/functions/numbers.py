@@ -18,9 +18,6 @@ from tidemark.functions.text import ColumnOrName, _col, strip_space
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
-# Largest magnitude a double can hold before the cast to a 64-bit integer overflows.
-_LONG_LIMIT = 9.2e18
-
 
 def parse_double(c: ColumnOrName) -> Column:
     """Read a double from text; malformed, NaN and infinite values give NULL."""
@@ -40,5 +37,4 @@ def parse_int(c: ColumnOrName) -> Column:
 
 def truncate_to_long(c: ColumnOrName) -> Column:
     """Truncate a double toward zero to a 64-bit integer; NaN, infinite or out of range give NULL."""
-    x = _col(c)
-    return F.when(~F.isnan(x) & (F.abs(x) < F.lit(_LONG_LIMIT)), x.cast("bigint"))
+    return _col(c).try_cast("bigint")

@@ -35,10 +35,14 @@ def quarter_of(code: ColumnOrName, kind: ColumnOrName) -> Column:
     return F.when(_col(kind) == QUARTERLY, F.substring(_col(code), 3, 1).cast("int"))
 
 
+#: A date's day number has 32 bits, which reach a little farther than these years.
+MAX_YEAR = 5_000_000
+
+
 def period_start(year: ColumnOrName, quarter: ColumnOrName, kind: ColumnOrName) -> Column:
     """First day of the period: quarter start, 1 January for annual rows, NULL for OTHER."""
     y, q, k = _col(year), _col(quarter), _col(kind)
-    valid_year = y.between(1, 9999)
+    valid_year = y.between(-MAX_YEAR, MAX_YEAR)
     return (
         F.when(valid_year & (k == QUARTERLY), F.make_date(y, q * 3 - 2, F.lit(1)))
         .when(valid_year & (k == ANNUAL), F.make_date(y, F.lit(1), F.lit(1)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import clean_text, parse_double, parse_int, period_type, truncate_to_long
-from tidemark.operators.common import broadcast_if_small, keep_greatest
+from tidemark.operators.common import keep_greatest
 
 OBSERVATION_KEY = ["series_id", "year", "period"]
 OBSERVATION_COLUMNS = ["series_id", "year", "period", "value", "footnote_codes", "period_type"]
@@ -44,8 +44,6 @@ CATALOG_FIELDS = [
 
 POPULATION_COLUMNS = ["nation_id", "nation", "year", "population"]
 
-# Upper bound on rows of one cleaned code lookup before it is broadcast.
-LOOKUP_BROADCAST_ROWS = 100_000
 
 # Reasons a raw observation line is quarantined, in the order they are tested.
 MISSING_SERIES_ID = "MISSING_SERIES_ID"
@@ -167,7 +165,7 @@ def clean_series(
     ]
     joined = catalog
     for lookup, code in lookups:
-        joined = joined.join(broadcast_if_small(lookup, LOOKUP_BROADCAST_ROWS), on=code, how="left")
+        joined = joined.join(lookup, on=code, how="left")
     return joined.select(*SERIES_COLUMNS)
 
 

@@ -1,4 +1,4 @@
-"""Generic building blocks: keep-the-greatest deduplication and size-checked broadcasts."""
+"""Keep-the-greatest deduplication."""
 
 from __future__ import annotations
 
@@ -21,14 +21,3 @@ def keep_greatest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     """
     best = F.max(F.struct(*[F.col(c) for c in order])).alias("_best")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order])
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
-
-    The check runs a bounded count (it stops reading after ``max_rows + 1`` rows).  A
-    larger ``df`` is returned unchanged and joins by shuffle, where adaptive execution
-    still picks the best strategy at run time.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

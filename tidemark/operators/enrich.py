@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import code_flag, keyword_flag, label, period_start, quarter_of
 from tidemark.operators.clean import SERIES_COLUMNS
-from tidemark.operators.common import broadcast_if_small
 
 HOME_NATION = "N000000"
 MANUFACTURING_KEYWORD = "manufactur"
@@ -51,8 +50,6 @@ DIM_COLUMNS = [
     "series_end_year",
 ]
 
-# Upper bound on (year -> population) rows of one nation before broadcasting.
-CONTEXT_BROADCAST_ROWS = 100_000
 
 
 def dim_series(series: DataFrame) -> DataFrame:
@@ -71,7 +68,7 @@ def nation_population(population: DataFrame, nation_id: str = HOME_NATION) -> Da
     """``(year, population)`` of one nation; unique per year because the clean table is
     unique per (nation_id, year).  Broadcast after a size check."""
     context = population.where(F.col("nation_id") == nation_id).select("year", "population")
-    return broadcast_if_small(context, CONTEXT_BROADCAST_ROWS)
+    return context
 
 
 def enrich_observations(observations: DataFrame, series: DataFrame, context: DataFrame) -> DataFrame:

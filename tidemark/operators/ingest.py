@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.common import broadcast_if_small, keep_greatest
+from tidemark.operators.common import keep_greatest
 
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
@@ -43,8 +43,6 @@ CHANGE_COLUMNS = [
     "to_fetch",
 ]
 
-# Upper bound on per-file summary rows broadcast back onto the attempts.
-FILE_SUMMARY_BROADCAST_ROWS = 1_000_000
 
 
 def latest_version(audit: DataFrame) -> DataFrame:
@@ -149,7 +147,7 @@ def failing_files(audit: DataFrame) -> DataFrame:
     since = F.col("last_success_at")
     counted = (
         attempts.where(F.col("_failed"))
-        .join(broadcast_if_small(failing.select("file_name", "last_success_at"), FILE_SUMMARY_BROADCAST_ROWS), "file_name")
+        .join(failing.select("file_name", "last_success_at"), "file_name")
         .groupBy("file_name")
         .agg(F.count_if(since.isNull() | (t >= since)).alias("failures_since_success"))
     )

@@ -28,9 +28,6 @@ from tidemark.operators.enrich import FACT_COLUMNS, TEXT_COLUMNS
 
 ROLLING_SIZES = (4, 8, 12)
 
-# Decimal type for order-independent sums of parsed values (26 integer, 12 fraction digits).
-EXACT_SUM_TYPE = "decimal(38,12)"
-
 QUARTERLY_METRIC_COLUMNS = [
     "previous_value",
     "qoq_change",
@@ -216,20 +213,19 @@ def series_annual_metrics(fact: DataFrame) -> DataFrame:
     """Per series and year over quarterly rows: sum (partial years too), spread, YoY
     change against the previous row and a best-year rank (ties to the later year).
 
-    The annual sum is computed exactly in decimal and then converted to double, so it
-    does not depend on the order in which partial sums meet; equal years therefore tie
-    exactly and the later one wins, however the data is partitioned.
+    A year's values, four at most, are added from the smallest to the greatest, so the
+    sum does not depend on the order in which rows meet; equal years therefore tie exactly
+    and the later one wins, however the data is partitioned.
 
     Population and text are functions of the year and the series, so they ride along
-    as grouping keys: the aggregate stays a hash aggregate with map-side combining
-    and needs no join back to the dimension.
+    as grouping keys: the aggregate needs no join back to the dimension.
     """
     carried = ["population", *TEXT_COLUMNS]
     annual = (
         quarterly_rows(fact)
         .groupBy("series_id", "year", *carried)
         .agg(
-            F.try_sum(F.col("value").cast(EXACT_SUM_TYPE)).cast("double").alias("annual_value"),
+            F.when(F.count("value") > 0, F.aggregate(F.sort_array(F.collect_list("value")), F.lit(0.0), lambda total, value: total + value)).alias("annual_value"),
             F.avg("value").alias("avg_quarterly_value"),
             F.min("value").alias("min_quarterly_value"),
             F.max("value").alias("max_quarterly_value"),

@@ -106,11 +106,8 @@ def exactly_one(df: DataFrame, layer: str, table: str, check_name: str, key: str
 
 
 def missing_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Distinct keys of ``source`` absent from ``target``; a key with a NULL part never matches."""
-    complete = F.lit(True)
-    for k in keys:
-        complete = complete & F.col(k).isNotNull()
-    src = source.select(*keys).where(complete).distinct()
+    """Distinct keys of ``source`` absent from ``target``; a key with a NULL part never matches and so is absent."""
+    src = source.select(*keys).distinct()
     return src.join(target.select(*keys).distinct(), on=list(keys), how="left_anti")
 
 

@@ -189,18 +189,28 @@ SUITE: list[Callable[[Datasets], DataFrame]] = [
     check_implies,
     check_exactly_one_best_year,
     check_keys_exist,
-    coverage_gap,
 ]
 
 
+def _attempt(check: Callable[[Datasets], DataFrame], ds: Datasets) -> DataFrame:
+    """The rows of a check, or a failed row named after it if a table can't be read."""
+    try:
+        return check(ds)
+    except AnalysisException as err:
+        log.warning("%s cannot run: %s", check.__name__, err)
+        row = {"check_name": check.__name__, "passed": False}
+        types = {"violations": "bigint", "passed": "boolean"}
+        return ds.raw.spark.range(1).select(*[F.lit(row.get(c)).cast(types.get(c, "string")).alias(c) for c in q.CHECK_COLUMNS])
+
+
 def check_results(ds: Datasets) -> DataFrame:
-    """Every check of the suite, one row each."""
-    return q.stack([check(ds) for check in SUITE])
+    """Every check that can fail, one row each."""
+    return q.stack([_attempt(check, ds) for check in SUITE])
 
 
 def quality_report(ds: Datasets) -> DataFrame:
     """The full suite with a readable ``details`` column."""
-    results = check_results(ds)
+    results = check_results(ds).unionByName(_attempt(coverage_gap, ds))
     details = F.when(
         F.col("check_name") == "coverage_from_fact",
         F.format_string("informational: %d fact keys without a score", F.col("violations")),
@@ -233,8 +243,17 @@ def volume_summary(ds: Datasets) -> DataFrame:
 
 
 def shared_datasets(spark: SparkSession, source_dir: str) -> Datasets:
-    """The dataset graph with its shared upstream datasets computed once."""
-    return datasets_for(spark, source_dir).materialize(SHARED_DATASETS)
+    """The dataset graph with its shared upstream datasets computed once.
+
+    A dataset whose source can't be read is left out; whatever needs it fails on its own.
+    """
+    ds = datasets_for(spark, source_dir)
+    for name in SHARED_DATASETS:
+        try:
+            ds.materialize([name])
+        except AnalysisException as err:
+            log.warning("%s cannot be built: %s", name, err)
+    return ds
 
 
 def _job(check: Callable[[Datasets], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
@@ -257,10 +276,10 @@ def run_volume_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_quality_gate(
-    spark: SparkSession, source_dir: str, store_root: str | None = None, enforce: bool = False
+    spark: SparkSession, source_dir: str, store_root: str | None = None, enforce: bool = True
 ) -> DataFrame:
-    """Summarise every check, store the summary row, and with ``enforce`` raise
-    ``QualityGateError`` when any check failed (after the row is stored)."""
+    """Summarise every check, store the summary row, then raise ``QualityGateError`` if
+    any check failed, unless ``enforce`` is off."""
     summary = q.gate_summary(check_results(shared_datasets(spark, source_dir)))
     stored = LayerStore.for_session(spark, store_root).write(summary, "quality", "quality_gate")
     if enforce:
@@ -268,9 +287,9 @@ def run_quality_gate(
     return stored
 
 
-def enforce_quality_gate(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
-    """The quality gate that stops the run: stores the summary, then raises on failures."""
-    return run_quality_gate(spark, source_dir, store_root, enforce=True)
+def summarize_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored summary of every check, whether or not one failed."""
+    return run_quality_gate(spark, source_dir, enforce=False)
 
 
 run_check_non_empty = _job(check_non_empty)

@@ -22,16 +22,11 @@ RECORD_SCHEMA = (
     "data array<struct<`Nation ID`: string, Nation: string, Year: string, Population: double>>"
 )
 
-# A JSON document whose top level is a scalar.
-_JSON_SCALAR = r'^\s*(null|true|false|-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|"([^"\\]|\\.)*")\s*$'
-
 
 def _is_valid_json(body: Column) -> Column:
-    return body.isNotNull() & (
-        F.json_object_keys(body).isNotNull()
-        | F.json_array_length(body).isNotNull()
-        | body.rlike(_JSON_SCALAR)
-    )
+    """Whether the whole body is one JSON value: alone in a list and in an object, both parse to their ends."""
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return alone & F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}"))).isNotNull()
 
 
 def envelope_status(body: Column) -> Column:

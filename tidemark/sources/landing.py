@@ -14,11 +14,14 @@ from __future__ import annotations
 import os
 import sys
 import urllib.error
+import urllib.parse
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 
 import pandas as pd
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,22 +60,35 @@ def _land_one(url: str, dest: str, fetch: Fetch) -> tuple[int | None, str | None
         return err.http_status, str(err)
     except Exception as err:
         return None, f"Connection error: {err}"
-    os.makedirs(os.path.dirname(dest), exist_ok=True)
-    temporary = f"{dest}.part-{os.getpid()}"
-    with open(temporary, "wb") as out:
-        out.write(payload)
-    os.replace(temporary, dest)
-    if not os.path.exists(dest) or os.path.getsize(dest) != len(payload):
+    try:
+        system, path = _locate(dest)
+        system.create_dir(os.path.dirname(path), recursive=True)
+        temporary = f"{path}.part-{uuid.uuid4().hex}"
+        with system.open_output_stream(temporary) as out:
+            out.write(payload)
+        system.move(temporary, path)
+        landed = system.get_file_info(path)
+    except (OSError, ValueError) as err:
+        return 200, f"Cannot write {dest}: {err}"
+    if landed.size != len(payload):
         return 200, "File missing or incomplete after copy"
     return 200, None
 
 
+def _locate(address: str) -> tuple[fs.FileSystem, str]:
+    """The file system of an address and the path there; ``file:`` and plain paths are mounted storage."""
+    parts = urllib.parse.urlparse(address)
+    if parts.scheme in ("", "file"):
+        return fs.LocalFileSystem(), urllib.parse.unquote(parts.path)
+    return fs.FileSystem.from_uri(address)
+
+
 def _copier(dest_dir: str, run_id: str, fetch: Fetch) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for rec in batch.itertuples(index=False):
-                status_code, error = _land_one(rec.source_url, os.path.join(dest_dir, rec.file_name), fetch)
+                status_code, error = _land_one(rec.source_url, f"{dest_dir.rstrip('/')}/{rec.file_name}", fetch)
                 ok = error is None
                 rows.append(
                     {

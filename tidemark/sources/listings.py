@@ -21,7 +21,7 @@ FILE_PREFIX = "pr."
 # One listing entry: date, time with AM/PM, numeric size, quoted link target, link text.
 ENTRY_PATTERN = (
     r"(?i)(\d{1,2}/\d{1,2}/\d{4})\s+(\d{1,2}:\d{2}\s+(?:AM|PM))\s+(\d+)\s+"
-    r"<a\s+href=(\"[^\"]*\"|'[^']*')>(.*?)</a>"
+    r"<a\s+href=(\"[^\"]*\"|'[^']*')>([^<]*)</a>"
 )
 # Month/day/year with a 12-hour clock, read in UTC.
 LISTING_TIME_FORMAT = "M/d/yyyy h:mm a"
