@@ -35,12 +35,16 @@ NEIGHBOURS = 15
 BLOCK = 64
 
 
-def word_beginnings(text: str) -> dict[str, int]:
-    """How many words have each beginning; frequent ones are there once more, with a plus sign."""
+def word_beginnings(text: str, heads: set[str] | None = None) -> dict[str, int]:
+    """How many words have each beginning; frequent ones are there once more, with a plus sign.
+
+    With ``heads``, only beginnings that start with one of these shortest beginnings."""
     words = LETTERS.findall(text.lower())
     found: dict[str, int] = {}
     for word, n in Counter(words).items():
         marked = word + "$"
+        if heads is not None and marked[: BEGINNINGS[0]] not in heads:
+            continue
         for term in {marked[:size] for size in BEGINNINGS}:
             found[term] = found.get(term, 0) + n
     least = max(2, len(words) / FREQUENT)
@@ -101,6 +105,9 @@ class NeighbourModel:
     rates: np.ndarray
     no_evidence: float
 
+    def __post_init__(self) -> None:
+        self.heads = {term.rstrip("+")[: BEGINNINGS[0]] for term in self.terms}
+
     def vector(self, counts: dict[str, int]) -> dict[int, float]:
         weights = {self.terms[t]: (1 + np.log(n)) * self.idf[self.terms[t]] for t, n in counts.items() if t in self.terms}
         norm = sum(w * w for w in weights.values()) ** 0.5
@@ -108,7 +115,7 @@ class NeighbourModel:
 
     def score(self, text: str) -> tuple[float, list[tuple[int, float, int]]]:
         """Probability that the text is toxic, and the nearest examples (id, similarity, label)."""
-        near, similar = self.index.nearest(self.vector(word_beginnings(text)), NEIGHBOURS)
+        near, similar = self.index.nearest(self.vector(word_beginnings(text, self.heads)), NEIGHBOURS)
         if not len(near):
             return self.no_evidence, []
         share = float(similar @ self.labels[near] / similar.sum())
