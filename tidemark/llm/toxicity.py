@@ -32,7 +32,8 @@ MAX_EXAMPLES = 2500
 #: Terms that the model uses, at most, and the least chi-square of a term with the label.
 MAX_TERMS, LEAST_CHI_SQUARE = 4096, 20.0
 NEIGHBOURS = 15
-BLOCK = 64
+#: Examples in a block of the index, and how many blocks a search looks at before it skips any.
+BLOCK, FIRST_BLOCKS = 64, 8
 
 
 def word_beginnings(text: str, heads: set[str] | None = None) -> dict[str, int]:
@@ -52,45 +53,42 @@ def word_beginnings(text: str, heads: set[str] | None = None) -> dict[str, int]:
 
 
 class BlockMaxIndex:
-    """Examples' unit vectors by term, with the greatest weight of each term in each block."""
+    """Examples' unit vectors in blocks, inverted: each block lists, by term, its examples' weights.
+
+    Terms that mark toxic texts are common among the examples, so a list has a place for every
+    example of its block rather than pairs of example and weight.
+    """
 
     def __init__(self, vectors: list[dict[int, float]], n_terms: int) -> None:
         self.n, self.n_blocks = len(vectors), -(-len(vectors) // BLOCK)
-        self.postings: list[tuple[np.ndarray, np.ndarray]] = []
-        by_term: list[list[tuple[int, float]]] = [[] for _ in range(n_terms)]
+        self.postings = np.zeros((self.n_blocks, n_terms, BLOCK), np.float32)
         for example, vector in enumerate(vectors):
-            for term, weight in vector.items():
-                by_term[term].append((example, weight))
-        self.block_max = np.zeros((n_terms, self.n_blocks))
-        for term, entries in enumerate(by_term):
-            examples, weights = np.array([e for e, _ in entries], np.int64), np.array([w for _, w in entries])
-            self.postings.append((examples, weights))
-            np.maximum.at(self.block_max[term], examples // BLOCK, weights)
+            self.postings[example // BLOCK, list(vector), example % BLOCK] = list(vector.values())
+        self.block_max = np.ascontiguousarray(self.postings.max(axis=2, initial=0).T)
 
     def nearest(self, vector: dict[int, float], k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` most similar examples and their cosines, of those that share a term."""
         if not vector or not self.n:
             return np.zeros(0, np.int64), np.zeros(0)
-        terms, weights = list(vector), np.array(list(vector.values()))
+        terms, weights = np.array(list(vector)), np.array(list(vector.values()), np.float32)
         bounds = weights @ self.block_max[terms]
-        examples = np.concatenate([self.postings[t][0] for t in terms])
-        products = np.concatenate([w * self.postings[t][1] for t, w in zip(terms, weights, strict=True)])
-        blocks = examples // BLOCK
         order = np.argsort(-bounds, kind="stable")
-        scores = np.zeros(self.n)
-        done, wanted = np.zeros(self.n_blocks, bool), order[: 1 + k // BLOCK]
-        while len(wanted):
-            chosen = np.zeros(self.n_blocks, bool)
-            chosen[wanted] = True
-            mine = chosen[blocks]
-            scores += np.bincount(examples[mine], products[mine], self.n)
-            done |= chosen
-            least = np.partition(scores, -min(k, self.n))[-min(k, self.n)]
-            rest = order[~done[order] & (bounds[order] > 0) & (bounds[order] >= least - 1e-9)]
-            wanted = rest[: max(4, len(rest) // 4)]
-        best = np.lexsort((np.arange(self.n), -scores))[:k]
-        best = best[scores[best] > 0]
-        return best, scores[best]
+        # The most promising blocks set the similarity that any other block must be able to reach.
+        n_first = FIRST_BLOCKS + k // BLOCK
+        scores = np.zeros((self.n_blocks, BLOCK), np.float32)
+        scores[order[:n_first]] = self._cosines(order[:n_first], terms, weights)
+        least = np.sort(scores[order[:n_first]], axis=None)[-k:][0]
+        rest = order[n_first:]
+        rest = rest[(bounds[rest] > 0) & (bounds[rest] >= least - 1e-5)]
+        scores[rest] = self._cosines(rest, terms, weights)
+        flat = scores.ravel()
+        able = np.flatnonzero(flat >= max(least, np.finfo(np.float32).tiny))
+        best = able[np.lexsort((able, -flat[able]))[:k]]
+        return best, flat[best].astype(float)
+
+    def _cosines(self, blocks: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Similarity of every example in ``blocks``."""
+        return weights @ self.postings[blocks[:, None], terms]
 
 
 @dataclass
