@@ -130,6 +130,14 @@ def test_personal_data(documents, rows):
     assert not any(base_spans(r.text or "") and "@" in r.text for r in masked.where("text LIKE '%<email>%'").collect())
 
 
+def test_personal_data_counts_by_kind(spark, data_dir):
+    report = queries.personal_data_spans(spark, f"{data_dir}/sf0.001").collect()
+    assert any(r.n_email for r in report)
+    for r in report:
+        kinds = Counter(span.split(":")[0] for span in r.spans.split(",") if span)
+        assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == tuple(kinds[k] for k in ("email", "ip", "card", "phone"))
+
+
 def test_personal_data_at_awkward_boundaries():
     # Invented addresses and numbers, run together on purpose.
     pieces = ["a@b.c@d.e", "1.2.3.4.5.6.7.8", "1.2..3.4.5.6", "999.1.1.1.1.1", "4111 1111-1111 1111", "4111111111111111 5", "+1 (2) 345-678 9", "+12", "++49 89 1234567", "x+1234567890123456@q.de.", "é@a.b", "..@a-.b.", "0001.0.0.0", "+1..........2"]

@@ -47,8 +47,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts by kind and all spans."""
     found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    base = F.filter("spans", lambda s: s["kind"].isin(*personal_data.BASE_KINDS))
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.BASE_KINDS]
+    of_kinds = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    base = of_kinds(*personal_data.BASE_KINDS)
+    counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
 
 
