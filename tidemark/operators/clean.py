@@ -52,10 +52,12 @@ BAD_PERIOD = "BAD_PERIOD"
 BAD_VALUE = "BAD_VALUE"
 
 
-def read_observation_fields(raw: DataFrame) -> DataFrame:
+def read_observation_fields(raw: DataFrame, *others: str) -> DataFrame:
     """Type the raw observation text: trimmed ids, integer year, upper-cased period,
-    double value.  Unreadable fields become NULL; no row is dropped here."""
+    double value.  Unreadable fields become NULL; no row is dropped here.  Columns named in
+    ``others`` come along as they are."""
     return raw.select(
+        *others,
         clean_text("series_id").alias("series_id"),
         parse_int("year").alias("year"),
         F.upper(clean_text("period")).alias("period"),
@@ -73,9 +75,9 @@ def _has_required(df: DataFrame) -> DataFrame:
     )
 
 
-def readable_observations(raw: DataFrame) -> DataFrame:
-    """Typed observation lines that have every required field (repeats kept)."""
-    return _has_required(read_observation_fields(raw))
+def readable_observations(raw: DataFrame, *others: str) -> DataFrame:
+    """Typed observation lines that have every required field (repeats kept), and ``others``."""
+    return _has_required(read_observation_fields(raw, *others))
 
 
 def clean_observations(raw: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import ingest
+from tidemark.operators import ingest, storage_audit
 from tidemark.session import apply_runtime_conf
 from tidemark.sources import listings as listing_pages
 from tidemark.sources.audit import AUDIT_SCHEMA, append_audit
@@ -68,6 +68,12 @@ def detect_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.detect_changes(listed, ingest.latest_version(raw.audit))
 
 
+def verify_landed_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every logged download against the file in storage and the size that its listing states."""
+    raw = _raw(spark, source_dir)
+    return storage_audit.verify_landed_files(raw.audit, raw.table("landed_files"), listing_pages.listed_sizes(raw.listings))
+
+
 def changes_to_fetch(listings: DataFrame, audit: DataFrame) -> DataFrame:
     """Files of the latest listing of each directory that still need fetching.
 

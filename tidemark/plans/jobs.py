@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import analysis, clean, metrics
+from tidemark.operators import analysis, clean, metrics, releases
 from tidemark.plans.datasets import Datasets
 from tidemark.session import apply_runtime_conf
 from tidemark.sources.layers import LayerStore
@@ -253,3 +253,8 @@ def approx_distinct_series(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_value_percentiles_by_measure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate 1st, 50th and 99th percentiles of quarterly values per measure."""
     return analysis.approx_value_percentiles_by_measure(datasets_for(spark, source_dir).fact_productivity)
+
+
+def series_revision_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the published value of every series, year and period moved across releases."""
+    return releases.revision_history(datasets_for(spark, source_dir).raw.table("pr_data_releases"))

@@ -52,6 +52,7 @@ def listing_entries(listings: DataFrame, prefix: str = FILE_PREFIX) -> DataFrame
             i.alias("pos"),
             strip_space(_group(m, 5)).alias("file_name"),
             _modified_at(m).alias("source_modified_at"),
+            _group(m, 3).try_cast("bigint").alias("size_bytes"),
         ),
     )
     kept = F.filter(parsed, lambda e: e["file_name"].startswith(prefix))
@@ -97,6 +98,18 @@ def parse_listing(listings: DataFrame, prefix: str = FILE_PREFIX) -> DataFrame:
     )
 
 
+def listed_sizes(listings: DataFrame, prefix: str = FILE_PREFIX) -> DataFrame:
+    """The size that the latest page states for each version of a file.
+
+    Columns: file_name, source_modified_at, size_bytes.  Versions without a readable date
+    are left out.
+    """
+    entries = listing_entries(listings, prefix).select("listing_id", "fetched_at", F.explode("entries").alias("e")).select("listing_id", "fetched_at", "e.*")
+    dated = entries.where(F.col("source_modified_at").isNotNull())
+    latest = keep_greatest(dated, ["file_name", "source_modified_at"], ["fetched_at", "listing_id", "pos", "size_bytes"])
+    return latest.select("file_name", "source_modified_at", "size_bytes")
+
+
 def dedupe_listing(entries: DataFrame) -> DataFrame:
     """One row per (listing_id, file_name): the entry listed last on the page."""
     best = keep_greatest(
