@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import ingest, storage_audit
+from tidemark.operators import ingest, reconciliation, storage_audit
 from tidemark.session import apply_runtime_conf
 from tidemark.sources import listings as listing_pages
 from tidemark.sources.audit import AUDIT_SCHEMA, append_audit
@@ -74,6 +74,13 @@ def verify_landed_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return storage_audit.verify_landed_files(raw.audit, raw.table("landed_files"), listing_pages.listed_sizes(raw.listings))
 
 
+def reconcile_ingestion_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every directory fetch with what became of the files it listed."""
+    raw = _raw(spark, source_dir)
+    listed = listing_pages.dedupe_listing(listing_pages.parse_listing(raw.listings))
+    return reconciliation.reconcile_runs(raw.listings, listed, raw.audit)
+
+
 def changes_to_fetch(listings: DataFrame, audit: DataFrame) -> DataFrame:
     """Files of the latest listing of each directory that still need fetching.
 
