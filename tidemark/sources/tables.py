@@ -8,6 +8,8 @@ Each raw table is stored as one Parquet dataset named after the source it lands:
 * ``population_docs``  fetched population documents (JSON bodies)
 * ``dir_listings``     fetched directory listing pages (HTML)
 * ``download_audit``   the download audit log
+* ``pr_data_releases`` observation lines of every data release
+* ``landed_files``     files that download runs wrote to storage
 
 Reads are lazy; Catalyst prunes columns and pushes filters into the scans.
 """
