@@ -3,6 +3,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter, defaultdict
 from datetime import datetime
 
@@ -199,3 +200,11 @@ def test_run_summary_and_latest_version_match_sql(spark, data_dir):
     ).fetchall()
     mine = [(r["file_name"], r["source_modified_at"], r["downloaded_at_utc"]) for r in ingestion.latest_version(spark, folder).collect()]
     assert norm(mine) == norm(latest)
+
+
+def test_run_summary_without_files_to_fetch(spark, tmp_path):
+    listings = spark.createDataFrame([(1, BASE, datetime(2024, 3, 9), "<html>Service unavailable</html>")], LISTING_SCHEMA)
+    _audit(spark).write.parquet(str(tmp_path / "audit"))
+    places = f"audit_{uuid.uuid4().hex}", str(tmp_path / "audit"), str(tmp_path / "landed")
+    summary = ingestion.run_incremental_ingestion(listings, *places, "run-4")
+    assert [tuple(r) for r in summary.collect()] == [("run-4", 0, 0, 0, 0, None, None)]

@@ -146,8 +146,9 @@ def run_incremental_ingestion(
 
     Parses the latest listing of each directory, compares it with the stored audit
     log, lands new and changed files into ``dest_dir``, appends one attempt row per
-    file to the audit table and summarises the run.  A listing page without entries
-    is logged as an error and does not stop the other directories.
+    file to the audit table and summarises the run, with zeros when nothing needs
+    fetching.  A listing page without entries is logged as an error and does not stop
+    the other directories.
     """
     spark = listings.sparkSession
     errors = listing_pages.listing_fetch_errors(listing_pages.latest_listings(listings).join(listings, "listing_id"))
@@ -159,4 +160,6 @@ def run_incremental_ingestion(
     plan = changes_to_fetch(listings, audit)
     attempts = land_files(plan, dest_dir, run_id, fetch)
     stored = append_audit(spark, attempts, audit_table, audit_location)
-    return ingest.run_summary(stored.where(F.col("ingestion_run_id") == run_id))
+    summary = ingest.run_summary(stored.where(F.col("ingestion_run_id") == run_id))
+    run = spark.createDataFrame([(run_id,)], "ingestion_run_id string")
+    return run.join(summary, "ingestion_run_id", "left").fillna(0)
