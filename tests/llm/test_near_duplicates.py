@@ -64,6 +64,25 @@ def test_groups_equal_those_of_all_pairs(spark, data_dir, like, monkeypatch):
         assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in tiled) == expected
 
 
+def test_no_task_holds_a_large_group(spark, monkeypatch):
+    family = prose(3, 200).split()
+    texts = [" ".join([*family[:k], f"own{k}", *family[k + 1 :]]) for k in range(200)] * 2
+    texts = [f"{text} end{i}" for i, text in enumerate(texts)]
+    within, sizes = near_duplicates._links_within, []
+
+    def watched(groups, compare):
+        sizes.append([r["count"] for r in groups.groupBy(groups.columns[0]).count().collect()])
+        return within(groups, compare)
+
+    monkeypatch.setattr(near_duplicates, "TILE", 40)
+    monkeypatch.setattr(near_duplicates, "_links_within", watched)
+    result = near_duplicates.find_near_duplicates(table(spark, texts)).collect()
+    assert {r.component_id for r in result} == {0} and len(result) == len(texts)
+    assert max(map(max, filter(None, sizes))) < 3 * 40
+    # Hardly any text is compared in more than one tile.
+    assert sum(map(sum, sizes[2:])) < 2 * len(texts)
+
+
 def test_components(spark):
     dice = random.Random(4)
     links = [(k, k + 1) for k in range(0, 60)] + [(dice.randrange(100, 400), dice.randrange(100, 400)) for _ in range(150)] + [(500, 500)]

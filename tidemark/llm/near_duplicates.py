@@ -8,7 +8,8 @@
 3. What survives forms groups, inside which the full shingle sets are compared.
 
 Within a bucket or group one central member is compared with all others, and then only the
-members that are not linked to it are; no list of all pairs is ever made.
+members that are not linked to it are; no list of all pairs is ever made.  Large ones are
+dealt out in tiles, so that no task holds a whole one.
 """
 
 from __future__ import annotations
@@ -34,8 +35,10 @@ BATCH = 25
 _DICE = np.random.default_rng(11)
 FACTORS = _DICE.integers(0, 1 << 31, BANDS * ROWS).astype(np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
 OFFSETS = _DICE.integers(0, 1 << 32, BANDS * ROWS).astype(np.uint32)[:, None]
-#: Members of a group that are compared in one task; a larger group is compared in tiles.
+#: Members of a bucket or group that are compared in one task; a larger one is compared in tiles.
 TILE = 4000
+#: A tile gets one shared member for so many of its own, to link what is similar across tiles.
+SAMPLE = 16
 
 
 @dataclass(frozen=True)
@@ -146,6 +149,39 @@ def _links_within(groups: DataFrame, compare: Callable[[list[pa.Array]], tuple[n
     return map_arrow(deal(groups, key).sortWithinPartitions(key), run, "a long, b long").distinct()
 
 
+def _links_among(members: DataFrame, values: DataFrame, compare: Callable[[list[pa.Array]], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Links that ``compare`` finds among the members (group, id) of each group, by their ``values`` (id, value).
+
+    A large group is dealt out in tiles that share a sample of its members.  That links most
+    members, and only those outside the group's largest component then meet all tiles.
+    """
+    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("least"))
+    small = members.join(sizes.where(f"n BETWEEN 2 AND {TILE}").select("group"), "group")
+    large = cut(sizes.where(f"n > {TILE}").select("group", "least", F.ceil(F.col("n") / TILE).alias("tiles")))
+    with_values = lambda rows: rows.join(values, "id").select("group", "id", "value")
+    if large.isEmpty():
+        return _links_within(with_values(small), compare)
+
+    up_to = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    tiled = members.join(F.broadcast(large), "group").withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
+    sampled = (F.col("id") == F.col("least")) | (F.pmod(F.xxhash64("id", F.lit(1)), F.col("tiles") * SAMPLE) == 0)
+    dealt = tiled.withColumn("tile", F.explode(F.when(sampled, up_to("tiles")).otherwise(F.array("tile"))))
+    dealt = dealt.select(F.xxhash64("group", "tile").alias("group"), "id")
+    found = connected_components(_links_within(with_values(small.unionByName(dealt)), compare))
+
+    tiled = tiled.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    counts = tiled.groupBy("group", "component").agg(F.count(F.lit(1)).alias("n"))
+    apart = counts.groupBy("group").agg(F.max_by("component", F.struct("n", "component")).alias("main"), (F.sum("n") - F.max("n")).alias("apart"))
+    apart = apart.where("apart > 0").select("group", "main", F.ceil(F.col("apart") / TILE).alias("parts"))
+    tiled = tiled.join(F.broadcast(apart), "group").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    cell = lambda tile, part: F.struct(tile.alias("tile"), part.alias("part"))
+    cells = F.transform(up_to("parts"), lambda part: cell(F.col("tile"), part))
+    more = F.transform(up_to("tiles"), lambda tile: cell(tile, F.col("part")))
+    cells = F.when(F.col("component") == F.col("main"), cells).otherwise(F.array_union(cells, more))
+    dealt = tiled.select("group", "id", F.explode(cells).alias("cell")).select(F.xxhash64("group", "cell").alias("group"), "id")
+    return _links_within(with_values(dealt), compare).unionByName(found.select(F.col("id").alias("a"), F.col("component").alias("b")))
+
+
 def _similar_signatures(like: Similarity) -> Callable[[list[pa.Array]], tuple[np.ndarray, np.ndarray]]:
     needed = least_matches(like.percent, like.miss)
 
@@ -228,19 +264,14 @@ def find_near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_co
     # Equal sets continue as their smallest id.
     nodes = sets.groupBy("print").agg(F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands"), F.min_by("marks", "doc_id").alias("marks"))
     nodes = cut(nodes)
-    keys = nodes.select(F.explode("bands").alias("key"), "node")
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    buckets = keys.join(shared, "key").join(nodes.select("node", "marks"), "node").select("key", "node", "marks")
-    candidates = connected_components(_links_within(buckets, _similar_signatures(like)))
-
-    members = candidates.select("component", "id").unionByName(candidates.select("component", F.col("component").alias("id"))).distinct()
-    sizes = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("tiles"))
-    members = members.join(sizes, "component").withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
-    pairs = F.xxhash64("component", F.least("tile", "other"), F.greatest("tile", "other"))
-    members = members.withColumn("other", other).select(pairs.alias("group"), "id")
-    texts = members.join(rows, F.col("id") == F.col("doc_id")).select("group", "id", "text")
-    links = _links_within(texts, _similar_sets(like))
+    buckets = nodes.select(F.explode("bands").alias("group"), F.col("node").alias("id"))
+    marks = nodes.select(F.col("node").alias("id"), F.col("marks").alias("value"))
+    candidates = connected_components(_links_among(buckets, marks, _similar_signatures(like)))
+
+    members = candidates.select(F.col("component").alias("group"), "id")
+    members = members.unionByName(members.select("group", F.col("group").alias("id"))).distinct()
+    texts = rows.select(F.col("doc_id").alias("id"), F.col("text").alias("value"))
+    links = _links_among(members, texts, _similar_sets(like))
 
     same = sets.join(nodes.select("print", "node"), "print").where("doc_id <> node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     found = connected_components(links.unionByName(same))
