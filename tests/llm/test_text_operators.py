@@ -149,6 +149,33 @@ def test_personal_data_at_awkward_boundaries():
                 assert found == base_spans(text), text
 
 
+@pytest.mark.parametrize(
+    "text, value",
+    [
+        # Invented passwords, keys and account numbers; the IBANs are the usual published examples.
+        ("account: 12345678", "12345678"),
+        ("Account number 1234 5678 90, 5 items", "1234 5678 90"),
+        ("account_no = '12-345678'", "12-345678"),
+        ("account: DE89 3704 0044 0532 0130 00 for the rent", "DE89 3704 0044 0532 0130 00"),
+        ("IBAN AT611904300234573201 from May", "AT611904300234573201"),
+        ("IBAN: AT61 1904 3002 3457 3201 from May", "AT61 1904 3002 3457 3201"),
+        ("iban: DE89370400440532013000.", "DE89370400440532013000"),
+        ("iban: DE89370400440532013000é", "DE89370400440532013000"),
+        ("account: acct_00aa11bb22cc33dd", "acct_00aa11bb22cc33dd"),
+        ("password=hunter2024", "hunter2024"),
+        ("password: $3cr.et! then", "$3cr.et!"),
+        ('{"password": "two words, \\" too", "a": "b"}', 'two words, \\" too'),
+        ("token = 0123456789abcdef.", "0123456789abcdef"),
+        ('password="" account: 12.50, account: 123456.78', None),
+        ("IBAN: DE88 3704 0044 0532 0130 00", None),
+        ("the account of 2024, a token: 12, password", None),
+    ],
+)
+def test_values_after_cue_words(text, value):
+    found = [text[a:b] for kind, a, b in personal_data.find_spans(text) if personal_data.KINDS[kind] == "secret"]
+    assert found == ([value] if value else [])
+
+
 def test_repeated_lines(spark, documents):
     shared = "This line stands in many documents, é so."
     made = table(spark, [f" {shared.upper()}\t\nown {i}\n{shared}" for i in range(6)] + [f"{shared[:39]}\nx"] * 6, ids=list(range(-20, -8)))

@@ -28,9 +28,15 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGITS = re.compile(r"[0-9]+")
 #: user:password@ after a scheme.
 LOGIN = re.compile(r"[^\s/@:]+:[^\s/@]+@")
-#: A value that a cue word announces: sixteen or more letters and digits, digits among them.
-SECRET = re.compile(r"""["']?[ ]?[=:][ ]?["']?((?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{16,})""")
-CUES = ("token", "password", "secret", "api_key", "apikey", "access_key", "account")
+SIGN = r"""["']?[ \t]*[=:][ \t]*"""
+#: A key or token: sixteen or more letters and digits, digits among them.
+KEY = re.compile(SIGN + r"""["']?((?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{16,})""")
+#: A password goes up to its closing quote, or without quotes to the next white space.
+PASSWORD = re.compile(SIGN + r"""(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|["']?([^\s"']\S*))""")
+OF_ACCOUNT = r"""(?:[ _-]?(?:number|no\.?|nr\.?))?["']?[ \t]*[=:#]?[ \t]*["']?"""
+ACCOUNT = re.compile(OF_ACCOUNT + r"([0-9]+(?:[ -][0-9]{2,})*)(?![A-Z0-9_]|[.,][0-9])", re.ASCII | re.IGNORECASE)
+IBAN = re.compile(OF_ACCOUNT + r"([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Z0-9])", re.ASCII | re.IGNORECASE)
+CUES = frozenset(("token", "password", "secret", "api_key", "apikey", "access_key", "account", "iban"))
 
 
 def passes_luhn(digits: str) -> bool:
@@ -39,6 +45,32 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
 
 
+def iban_length(text: str) -> int:
+    """Length of the longest IBAN at the start of ``text`` whose check digits hold; 0 without one."""
+    for end in range(len(text), 14, -1):
+        if text[end - 1] != " " and not text[end : end + 1].isalnum():
+            solid = text[:end].replace(" ", "")
+            if 15 <= len(solid) <= 34 and int("".join(str(int(c, 36)) for c in solid[4:] + solid[:4])) % 97 == 1:
+                return end
+    return 0
+
+
+def announced(cue: str, text: str, at: int) -> tuple[int, int] | None:
+    """Start and end of the value that a cue word ending at ``at`` announces."""
+    if cue == "password":
+        found = PASSWORD.match(text, at)
+        return found and found.span(found.lastindex)
+    if cue in ("account", "iban"):
+        if (found := IBAN.match(text, at)) and (length := iban_length(found[1])):
+            return found.start(1), found.start(1) + length
+        if cue == "iban":
+            return None
+        if (found := ACCOUNT.match(text, at)) and 6 <= sum(map(str.isdigit, found[1])) <= 26:
+            return found.span(1)
+    found = KEY.match(text, at)
+    return found and found.span(1)
+
+
 @lru_cache(maxsize=1)
 def _anchors():
     import ahocorasick
@@ -48,7 +80,7 @@ def _anchors():
         automaton.add_word(anchor, anchor)
     for cue in CUES:
         for written in (cue, cue.upper(), cue.capitalize()):
-            automaton.add_word(written, "cue")
+            automaton.add_word(written, cue)
     automaton.make_automaton()
     return automaton
 
@@ -79,10 +111,10 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
         elif anchor == "://":
             if found := LOGIN.match(text, last + 1):
                 spans.append((login, last + 1, found.end() - 1))
-        elif anchor == "cue":
-            if last >= behind[secret] and (found := SECRET.match(text, last + 1)):
-                behind[secret] = found.end()
-                spans.append((secret, *found.span(1)))
+        elif anchor in CUES:
+            if last >= behind[secret] and (found := announced(anchor, text, last + 1)):
+                behind[secret] = found[1]
+                spans.append((secret, *found))
         elif last >= digits_end:
             digits_end = DIGITS.match(text, last).end()
             if last >= behind[ip] and (found := IP.match(text, last)):
@@ -102,7 +134,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Kinds, in this order: e-mail addresses, IPv4 addresses, payment card numbers,
     international phone numbers, logins inside addresses (user:password) and secrets after
-    a cue word.  Positions are code points, the end is exclusive.  NULL and empty texts
+    a cue word: keys, passwords and account numbers.  Positions are code points, the end is exclusive.  NULL and empty texts
     have none.  One row per row of ``docs``.
     """
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
