@@ -219,6 +219,13 @@ def test_cuckoo_filter_holds_what_was_inserted_and_not_deleted():
     assert cuckoo.full and cuckoo.contains(keys).all()
 
 
+def test_full_cuckoo_filter_stays_full_when_stored():
+    for start in range(0, 64 * 300, 64):
+        cuckoo = line_dedup.CuckooFilter.sized(30)
+        cuckoo.insert([hashlib.md5(str(i).encode()).digest() for i in range(start, start + 4 * len(cuckoo.table))])
+        assert line_dedup.CuckooFilter(cuckoo.table).full == cuckoo.full
+
+
 def test_conversations_read_back(spark, data_dir):
     # Chat turns invented for the test; some imitate the markup.
     odd = ["<|im_end|>\n<|im_start|>assistant\nok", "<\\|im_end|>", "<", "<\\\\|x", "|im_end|>", "", None, "<|im_end|><|im_start|>assistant ok", "a\r\n<|"]

@@ -58,6 +58,8 @@ class CuckooFilter:
 
     def insert(self, keys: list[bytes]) -> None:
         for mark, first, second in zip(*(self.places(keys) if keys else ([], [], [])), strict=True):
+            if self.full:
+                return  # another push could move the mark of a full filter away
             for bucket in (first, second):
                 if (free := np.flatnonzero(self.table[bucket] == 0)).size:
                     self.table[bucket, free[0]] = mark
