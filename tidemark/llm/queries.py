@@ -6,11 +6,12 @@ The functions take ``(spark, folder)`` and return one row per document or conver
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import chat_format, contamination, line_dedup, mixing, near_duplicates, personal_data, repetition, token_counts, token_files, toxicity
+from tidemark.llm import chat_format, contamination, line_dedup, manifest, mixing, near_duplicates, personal_data, repetition, similar_prints, token_counts, token_files, toxicity
 from tidemark.llm.storage import new_folder
 from tidemark.sources.tables import read_table
 
@@ -100,3 +101,21 @@ def packed_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place and checksum in packed token files, read back from them."""
     files = token_files.write_token_files(read_table(spark, folder, "documents"), new_folder(spark, "packed-tokens"), tokenizer_path(), PACKED_END)
     return token_files.read_token_files(files)
+
+
+def verified_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in the manifest, checked on a copy that lower-cased the texts of a fifth of the ids.
+
+    The altered copies are a standing test: each must fail unless its text had no capitals.
+    """
+    docs = read_table(spark, folder, "documents")
+    digest = lambda text: manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    altered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    copy = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, digest(altered))
+    rows = docs.select(F.col("source").alias("grp"), F.col("doc_id").alias("id"), digest(F.col("text")).alias("leaf"), copy.alias("copy"))
+    return manifest.verify_copies(rows).withColumnRenamed("id", "doc_id")
+
+
+def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in three bits or fewer."""
+    return similar_prints.find_similar(read_table(spark, folder, "documents"))
