@@ -45,9 +45,7 @@ def test_groups_equal_those_of_all_pairs(spark, data_dir, monkeypatch, crowd):
     rows = [tuple(r) for r in docs.collect()]
     result = similar_prints.find_similar(docs).collect()
     assert Counter((r.doc_id, r.fingerprint) for r in result) == Counter((i, f"{plain_print(text):016x}") for i, text in rows)
-    if len({i for i, _ in rows}) == len(rows) and None not in dict(rows):
-        expected = components({i: plain_print(text) for i, text in rows})
-        assert {r.doc_id: r.component_id for r in result} == expected
+    assert {r.doc_id: r.component_id for r in result} == components({i: plain_print(text) for i, text in rows})
 
 
 @pytest.mark.parametrize("crowd", [similar_prints.CROWD, 5])
@@ -65,8 +63,8 @@ def test_links_of_chosen_fingerprints(spark, monkeypatch, crowd):
     assert len(set(components(dict(enumerate(prints))).values())) > 4
 
 
-def test_missing_ids_and_empty_tables(spark):
-    docs = table(spark, ["same words here", "same words here", None], ids=[None, 4, 7])
-    found = {r.doc_id: r.component_id for r in similar_prints.find_similar(docs).collect()}
-    assert found == {None: None, 4: 4, 7: 7}
+def test_missing_and_repeated_ids_and_empty_tables(spark):
+    docs = table(spark, ["same words here", "same words here", None, "same words here", "not those"], ids=[None, 4, 7, 3, 4])
+    found = Counter((r.doc_id, r.component_id) for r in similar_prints.find_similar(docs).collect())
+    assert found == Counter([(None, None), (4, 3), (7, 7), (3, 3), (4, 4)])
     assert similar_prints.find_similar(docs.limit(0)).count() == 0

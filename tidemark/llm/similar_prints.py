@@ -50,7 +50,7 @@ def fingerprint(text: bytes) -> int:
     hashes = np.array([xxh64_intdigest(joined[start:end], SEED) for start, end in places], "<u8")
     held = np.zeros(64, np.int64)
     for at in range(0, len(hashes), CELLS // 64):
-        held += np.unpackbits(hashes[at : at + CELLS // 64].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0)
+        held += np.unpackbits(hashes[at : at + CELLS // 64].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
     return int(np.packbits(2 * held > len(hashes), bitorder="little").view("<u8")[0])
 
 
@@ -165,7 +165,8 @@ def find_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Documents are linked if their fingerprints differ in ``BITS`` bits or fewer, those without
     words too; ``component_id`` is the smallest id that links lead to.  Rows without an id stand
-    alone, with a NULL component.  One row per row of ``docs``.
+    alone, with a NULL component; each row of a repeated id has the component of its own text.
+    One row per row of ``docs``.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     found = cut(_fingerprints(rows))
