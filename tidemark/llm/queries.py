@@ -11,7 +11,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import chat_format, contamination, line_dedup, manifest, mixing, near_duplicates, personal_data, repetition, similar_prints, token_counts, token_files, toxicity
+from tidemark.llm import chat_format, contamination, line_dedup, manifest, mixing, near_duplicates, personal_data, phrases, repetition, similar_prints, token_counts, token_files, toxicity
 from tidemark.llm.storage import new_folder
 from tidemark.sources.tables import read_table
 
@@ -119,3 +119,8 @@ def verified_documents(spark: SparkSession, folder: str) -> DataFrame:
 def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints differ in three bits or fewer."""
     return similar_prints.find_similar(read_table(spark, folder, "documents"))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.find_phrases(read_table(spark, folder, "documents"))
