@@ -14,8 +14,10 @@ block which of its runs are frequent, so that no task ever needs a list of all o
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import count, groupby
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -113,13 +115,13 @@ def _stored(df: DataFrame) -> DataFrame:
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
-    """Texts as word numbers: block, lang, the block's words and their counts, and tokens.
+    """Texts as word numbers: block, lang, n, the block's words and their counts, and tokens.
 
-    Word 0 is the stop between two pieces.
+    ``n`` counts all words.  Word 0 is the stop between two pieces.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_blocks: dict[str, tuple[dict[bytes, int], list[np.ndarray]]] = {}
+        open_blocks: dict[str, tuple[defaultdict[bytes, int], list[np.ndarray]]] = {}
         number = TaskContext.get().partitionId() << 32
 
         def close() -> Iterator[pa.RecordBatch]:
@@ -128,20 +130,19 @@ def _blocks(docs: DataFrame) -> DataFrame:
                 tokens = np.concatenate(parts)
                 counts = np.bincount(tokens, minlength=len(words))
                 names = pa.array(list(words), pa.binary()).cast(pa.string())
-                columns = [[number], [lang], pa.array([names.to_pylist()[1:]]), pa.array([counts[1:]]), [tokens.tobytes()]]
-                yield pa.record_batch(columns, ["block", "lang", "words", "counts", "tokens"])
+                columns = [[number], [lang], [int(counts[1:].sum())], _as_lists(names, [len(names)]), _as_lists(pa.array(counts), [len(counts)]), [tokens.tobytes()]]
+                yield pa.record_batch(columns, ["block", "lang", "n", "words", "counts", "tokens"])
                 number += 1
             open_blocks.clear()
 
         held = 0
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1)), strict=True):
-                words, parts = open_blocks.setdefault(lang, ({b".": 0}, []))
+                if lang not in open_blocks:
+                    open_blocks[lang] = (defaultdict(count(1).__next__, {b".": 0}), [])
+                words, parts = open_blocks[lang]
                 found = text.lower().translate(_TO_STOP).replace(b".", b" . ").split()
-                found.append(b".")
-                for word in set(found).difference(words):
-                    words[word] = len(words)
-                parts.append(np.fromiter(map(words.__getitem__, found), np.uint32, len(found)))
+                parts.append(np.array([words[word] for word in found] + [0], np.uint32))
                 held += len(found)
             if held >= BLOCK_WORDS:
                 yield from close()
@@ -149,7 +150,58 @@ def _blocks(docs: DataFrame) -> DataFrame:
         yield from close()
 
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    return _stored(map_arrow(rows, run, "block long, lang string, words array<string>, counts array<long>, tokens binary"))
+    return _stored(map_arrow(rows, run, "block long, lang string, n long, words array<string>, counts array<long>, tokens binary"))
+
+
+def _as_lists(values: pa.Array, lengths: list[int]) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), values)
+
+
+def _named_words(blocks: DataFrame, slices: int, least: int) -> DataFrame:
+    """Gives every frequent word an id: rows without a block have its name and count, those with one its places there.
+
+    Each block deals its words out by their hash, and one task numbers the words of a slice.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, (block, lang) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)):
+                words, counts = batch.column(2)[number].values, batch.column(3)[number].values.to_numpy()
+                hashes = np.array([crc32(word) for word in as_bytes(words)], np.int64) % slices
+                order = 1 + np.argsort(hashes[1:], kind="stable")  # without the stop
+                lengths = np.bincount(hashes[order], minlength=slices)
+                used = np.flatnonzero(lengths)
+                lists = [_as_lists(values, lengths[used]) for values in (words.take(pa.array(order)), pa.array(counts[order]), pa.array(order))]
+                yield pa.record_batch([pa.array(used), [block] * len(used), [lang] * len(used), *lists], ["slice", "block", "lang", "words", "counts", "places"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (batch.slice(at, 1) for batch in batches for at in range(batch.num_rows))
+        numbered, last = 0, None
+        for (number, lang), group in groupby(rows, key=lambda row: (row.column(0)[0].as_py(), row.column(2)[0].as_py())):
+            group, numbered, last = list(group), numbered if number == last else 0, number
+            lengths = [len(row.column(3)[0]) for row in group]
+            words = pa.concat_arrays([row.column(3)[0].values for row in group]).dictionary_encode()
+            which = words.indices.to_numpy()
+            totals = np.zeros(len(words.dictionary), np.int64)
+            np.add.at(totals, which, np.concatenate([row.column(4)[0].values.to_numpy() for row in group]))
+            often = totals >= least
+            ids = (np.cumsum(often) + numbered) * slices + number
+            numbered += int(often.sum())
+            yield row_of(None, lang, words.dictionary.filter(pa.array(often)), totals[often], ids[often])
+            for row, end in zip(group, np.cumsum(lengths).tolist(), strict=True):
+                here = which[end - len(row.column(3)[0]) : end]
+                places = row.column(5)[0].values.to_numpy()
+                if often[here].any():
+                    yield row_of(row.column(1)[0].as_py(), None, None, places[often[here]], ids[here[often[here]]])
+
+    def row_of(block: int | None, lang: str | None, words: pa.Array | None, values: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+        names = pa.array([None], pa.list_(pa.string())) if words is None else _as_lists(words, [len(words)])
+        columns = [pa.array([block], pa.int64()), pa.array([lang], pa.string()), names, *(_as_lists(pa.array(part, pa.int64()), [len(part)]) for part in (values, ids))]
+        return pa.record_batch(columns, ["block", "lang", "words", "values", "ids"])
+
+    dealt = map_arrow(blocks.select("block", "lang", "words", "counts"), deal, "slice long, block long, lang string, words array<string>, counts array<long>, places array<long>")
+    dealt = dealt.repartition("slice").sortWithinPartitions("slice", "lang")
+    return _stored(map_arrow(dealt, merge, "block long, lang string, words array<string>, values array<long>, ids array<long>"))
 
 
 def _filters(blocks: DataFrame, length: int, bits: int, quotient_bits: int) -> DataFrame:
@@ -166,6 +218,8 @@ def _filters(blocks: DataFrame, length: int, bits: int, quotient_bits: int) -> D
                     known = np.concatenate([_limbs(part, length - 1, bits) for part in known], axis=1)
                     known = known[:, np.lexsort(known[::-1])]
                 limbs = _runs(names[tokens], length, bits, known)
+                if not limbs.size:
+                    continue
                 limbs, counts, _ = _merge(limbs, np.ones(limbs.shape[1], np.int64))
                 quotients = limbs[0] >> np.uint64(64 - quotient_bits) if quotient_bits else np.zeros(limbs.shape[1], np.uint64)
                 starts = np.flatnonzero(np.concatenate([[True], quotients[1:] != quotients[:-1]])[: len(quotients)]).tolist()
@@ -226,20 +280,16 @@ def count_runs(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     single words among them.  ``least`` must be at least 1.
     """
     blocks = _blocks(docs)
-    counted = blocks.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("of")).groupBy("lang", F.col("of.words").alias("word")).agg(F.sum("of.counts").alias("f"))
-    counted = cut(counted)
-    sizes = counted.groupBy("lang").agg(F.sum("f").alias("n"))
-    often = cut(counted.where(F.col("f") >= least).withColumn("row", F.monotonically_increasing_id()))
-    part, row = F.shiftright("row", 33), F.col("row").bitwiseAND(F.lit((1 << 33) - 1))
-    parts = (often.agg(F.max(part)).first()[0] or 0) + 1
-    words = cut(often.select((row * parts + part + 1).alias("id"), "lang", "word", "f"))
+    sizes = blocks.groupBy("lang").agg(F.sum("n").alias("n"))
+    total, different = blocks.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum(F.size("words")), F.lit(0))).first()
+    names = _named_words(blocks, different // SLICE_ENTRIES + 1, least)
+    words = names.where("block IS NULL").select("lang", F.explode(F.arrays_zip("words", "values", "ids")).alias("of"))
+    words = words.select(F.col("of.ids").alias("id"), "lang", F.col("of.words").alias("word"), F.col("of.values").alias("f"))
     bits = int(words.agg(F.max("id")).first()[0] or 1).bit_length()
-    quotient_bits = ((sizes.agg(F.sum("n")).first()[0] or 0) // SLICE_ENTRIES).bit_length()
+    quotient_bits = (total // SLICE_ENTRIES).bit_length()
 
-    # The ids of each block's own words.
-    named = blocks.select("block", "lang", F.posexplode("words").alias("place", "word")).join(words, ["lang", "word"])
-    named = named.groupBy("block").agg(F.collect_list(F.struct((F.col("place") + 1).alias("place"), "id")).alias("named"))
-    named = blocks.select("block", "tokens").join(named.select("block", "named.place", "named.id"), "block")
+    named = names.where("block IS NOT NULL").groupBy("block").agg(F.flatten(F.collect_list("values")).alias("place"), F.flatten(F.collect_list("ids")).alias("id"))
+    named = blocks.select("block", "tokens").join(named, "block")
     runs, known = words.select(F.array("id").alias("ids"), "f"), None
     for length in range(2, LONGEST + 1):
         to_count = named.withColumn("known", F.lit(None).cast("array<binary>")) if known is None else named.join(known, "block")
