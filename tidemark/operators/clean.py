@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import clean_text, parse_double, parse_int, period_type, truncate_to_long
@@ -99,19 +99,20 @@ def clean_observations(raw: DataFrame) -> DataFrame:
     return deduped.select(*RAW_OBSERVATION_COLUMNS, period_type("period").alias("period_type"))
 
 
+def reject_reason() -> Column:
+    """Why cleaning drops a raw line: the first field that is missing or unreadable, else NULL."""
+    return (
+        F.when(clean_text("series_id").isNull(), F.lit(MISSING_SERIES_ID))
+        .when(parse_int("year").isNull(), F.lit(BAD_YEAR))
+        .when(clean_text("period").isNull(), F.lit(BAD_PERIOD))
+        .when(parse_double("value").isNull(), F.lit(BAD_VALUE))
+    )
+
+
 def observation_rejects(raw: DataFrame) -> DataFrame:
     """Raw lines that cleaning drops for a missing or unreadable field, unchanged, with
     the first failing field as ``reason``."""
-    s, y, p, v = (F.col(c) for c in ["series_id", "year", "period", "value"])
-    flagged = raw.select(
-        *[F.col(c) for c in RAW_OBSERVATION_COLUMNS],
-        F.when(clean_text(s).isNull(), F.lit(MISSING_SERIES_ID))
-        .when(parse_int(y).isNull(), F.lit(BAD_YEAR))
-        .when(F.upper(clean_text(p)).isNull(), F.lit(BAD_PERIOD))
-        .when(parse_double(v).isNull(), F.lit(BAD_VALUE))
-        .alias("reason"),
-    )
-    return flagged.where(F.col("reason").isNotNull())
+    return raw.select(*RAW_OBSERVATION_COLUMNS, reject_reason().alias("reason")).where(F.col("reason").isNotNull())
 
 
 def duplicate_observation_groups(raw: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
-"""How published observation values change from release to release."""
+"""Data releases: what may be published, what it changes, and how values moved since."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import pct_change
-from tidemark.operators.clean import OBSERVATION_KEY, readable_observations
+from tidemark.functions import parse_int, pct_change
+from tidemark.operators.clean import OBSERVATION_KEY, readable_observations, reject_reason
 
 
 def revision_history(releases: DataFrame) -> DataFrame:
@@ -49,3 +49,56 @@ def revision_history(releases: DataFrame) -> DataFrame:
         (last - first).alias("total_change"),
         pct_change(last, first).alias("total_change_pct"),
     )
+
+
+#: Years that a published observation may have.
+FIRST_YEAR, LAST_YEAR = 1900, 2100
+HELD_RELEASE = "HELD_RELEASE"
+PUBLISHED_COLUMNS = [*OBSERVATION_KEY, "value", "footnote_codes", "released_at", "line_id"]
+
+
+def check_releases(lines: DataFrame) -> DataFrame:
+    """Per released_at: its lines, those rejected for a missing field, and whether it may be published.
+
+    A release is held back as a whole if no usable line remains, or if a usable line's year is
+    implausible, as the rest of such a file can't be trusted either.
+    """
+    usable = reject_reason().isNull()
+    year = parse_int("year")
+    checked = lines.select("released_at", usable.alias("usable"), (usable & ~year.between(FIRST_YEAR, LAST_YEAR)).alias("implausible"))
+    return checked.groupBy("released_at").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(~F.col("usable")).alias("rejected_lines"),
+        (F.bool_or("usable") & ~F.bool_or("implausible")).alias("published"),
+    )
+
+
+def quarantined_lines(lines: DataFrame, checks: DataFrame) -> DataFrame:
+    """Raw lines that are not published, unchanged, with the reason."""
+    held = checks.where("NOT published").select("released_at", F.lit(HELD_RELEASE).alias("held"))
+    flagged = lines.withColumn("reason", reject_reason()).join(held, "released_at", "left")
+    return flagged.withColumn("reason", F.coalesce("reason", "held")).where("reason IS NOT NULL").drop("held")
+
+
+def published_versions(lines: DataFrame, checks: DataFrame) -> DataFrame:
+    """One row per key and published release: its usable line with the greatest line_id."""
+    published = readable_observations(lines, "released_at", "line_id").join(checks.where("published").select("released_at"), "released_at", "left_semi")
+    last = F.max(F.struct("line_id", "value", "footnote_codes")).alias("last")
+    return published.groupBy(*OBSERVATION_KEY, "released_at").agg(last).select(*OBSERVATION_KEY, "last.value", "last.footnote_codes", "released_at", "last.line_id")
+
+
+def count_changes(stored: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per release, how many of its keys are new, revised or unchanged against the release before it.
+
+    ``stored`` holds the rows published earlier.  A key's versions are few, as a release repeats
+    recent periods only.
+    """
+    in_order = Window.partitionBy(*OBSERVATION_KEY).orderBy("released_at")
+    kept = stored.join(versions.select(*OBSERVATION_KEY).distinct(), OBSERVATION_KEY, "left_semi")
+    rows = versions.select(*PUBLISHED_COLUMNS, F.lit(True).alias("new")).unionByName(kept.select(*PUBLISHED_COLUMNS, F.lit(False).alias("new")))
+    compared = rows.withColumn("before", F.lag("value").over(in_order)).where("new")
+    return compared.groupBy("released_at").agg(
+        F.count_if(F.col("before").isNull()).alias("new_keys"),
+        F.count_if(F.col("before") != F.col("value")).alias("revised_keys"),
+        F.count_if(F.col("before") == F.col("value")).alias("unchanged_keys"),
+    )
