@@ -13,9 +13,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions import direction, iqr_score, z_score
-from tidemark.operators.enrich import TEXT_COLUMNS
-from tidemark.operators.metrics import BASELINE_COLUMNS, movement_columns
+from tidemark.functions import QUARTERLY, direction, iqr_score, quarter_of, z_score
+from tidemark.operators.enrich import FACT_COLUMNS, TEXT_COLUMNS
+from tidemark.operators.metrics import BASELINE_COLUMNS, movement_columns, series_baselines
 
 INSUFFICIENT_HISTORY = "INSUFFICIENT_HISTORY"
 NORMAL = "NORMAL"
@@ -170,6 +170,17 @@ def anomaly_scores(baselines: DataFrame, rules: ScoringRules = DEFAULT_RULES) ->
     )
 
 
+def score_values(rows: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
+    """Scores of bare quarterly values: series_id (of any type), year, period and value.
+
+    All columns of ``anomaly_scores`` are there; those that describe a series are NULL.
+    """
+    given = {name: F.col(name) for name in ("series_id", "year", "period", "value")}
+    given |= {"period_type": F.lit(QUARTERLY), "quarter": quarter_of("period", F.lit(QUARTERLY))}
+    fact = rows.select(*[given.get(name, F.lit(None)).alias(name) for name in FACT_COLUMNS])
+    return anomaly_scores(series_baselines(fact), rules)
+
+
 def anomaly_events(scores: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
     """Scored quarters of severity MEDIUM or above with a plain-language reason."""
     events = scores.where(F.col("severity").isin(*EVENT_SEVERITIES))

@@ -1,7 +1,7 @@
 """Gold-layer metrics over keyed periodic series.
 
-Every per-series window is partitioned by ``series_id`` and ordered by the period
-date.  All trailing frames are ``ROWS BETWEEN n PRECEDING AND 1 PRECEDING``: they count
+Every per-series window is partitioned by ``series_id`` and ordered by year and
+quarter.  All trailing frames are ``ROWS BETWEEN n PRECEDING AND 1 PRECEDING``: they count
 rows, not calendar periods, and exclude the current row.  The lags, trailing means,
 deviations, quartiles and history counts of one series share one window
 specification, so Spark computes them with a single shuffle and sort.  Cleaned series
@@ -125,8 +125,8 @@ GAP_CROSSING_COLUMNS = [
 GAP_COLUMNS = ["series_id", "gap_count", "missing_quarters", "first_missing_year", "first_missing_quarter"]
 
 
-def series_window(key: str = "series_id", order: str = "observation_date") -> Window:
-    return Window.partitionBy(key).orderBy(order)
+def series_window(*order: str, key: str = "series_id") -> Window:
+    return Window.partitionBy(key).orderBy(*order)
 
 
 def _trailing(w: Window, n: int) -> Window:
@@ -145,7 +145,7 @@ def trailing_metrics(fact: DataFrame) -> DataFrame:
     trailing quartiles of the 8 preceding values, history count, deviation from the
     8-quarter mean).
     """
-    w = series_window()
+    w = series_window("year", "quarter")
     v = F.col("value")
     windowed = quarterly_rows(fact).select(
         *FACT_COLUMNS,
@@ -233,7 +233,7 @@ def series_annual_metrics(fact: DataFrame) -> DataFrame:
             F.count("value").alias("quarter_count"),
         )
     )
-    by_year = series_window(order="year")
+    by_year = series_window("year")
     by_size = Window.partitionBy("series_id").orderBy(F.desc("annual_value"), F.desc("year"))
     prev = F.lag("annual_value", 1).over(by_year)
     rank = F.row_number().over(by_size)
@@ -293,7 +293,7 @@ def series_statistics(fact: DataFrame) -> DataFrame:
 def population_context(population: DataFrame) -> DataFrame:
     """Population per nation and year with change against the previous row and the
     mean of up to three preceding rows."""
-    w = series_window(key="nation_id", order="year")
+    w = series_window("year", key="nation_id")
     prev = F.lag("population", 1).over(w)
     with_prev = population.select(
         "nation_id",
@@ -325,7 +325,7 @@ def quarter_gaps(observations: DataFrame) -> DataFrame:
     """
     idx = F.col("year") * 4 + F.substring("period", 3, 1).cast("int")
     indexed = observations.where(F.col("period_type") == QUARTERLY).select("series_id", idx.alias("_idx"))
-    w = series_window(order="_idx")
+    w = series_window("_idx")
     steps = indexed.select("series_id", "_idx", (F.col("_idx") - F.lag("_idx", 1).over(w)).alias("_step"))
     gap = F.col("_step") > 1
     per_series = (
@@ -364,7 +364,7 @@ def gap_crossing_changes(observations: DataFrame) -> DataFrame:
     """
     idx = F.col("year") * 4 + F.substring("period", 3, 1).cast("int")
     indexed = observations.where(F.col("period_type") == QUARTERLY).select("series_id", "year", "period", idx.alias("_idx"))
-    w = series_window(order="_idx")
+    w = series_window("_idx")
     lagged = indexed.select(
         "series_id",
         "year",

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import parse_int, pct_change
+from tidemark.functions import QUARTERLY, parse_int, pct_change, period_type, quarter_of
+from tidemark.operators.anomaly import EVENT_SEVERITIES, score_values
 from tidemark.operators.clean import OBSERVATION_KEY, readable_observations, reject_reason
 
 
@@ -102,3 +103,55 @@ def count_changes(stored: DataFrame, versions: DataFrame) -> DataFrame:
         F.count_if(F.col("before") != F.col("value")).alias("revised_keys"),
         F.count_if(F.col("before") == F.col("value")).alias("unchanged_keys"),
     )
+
+
+#: Quarters before one that its score looks at.
+LOOKBACK = 12
+CONFIRMED, WITHDRAWN, EMERGED = "CONFIRMED", "WITHDRAWN", "EMERGED"
+
+
+def live_anomaly_review(releases: DataFrame) -> DataFrame:
+    """Quarters flagged as anomalous when first released or today, with both scores.
+
+    A quarter's first score sees its series as it was then: only quarters released by that
+    time, each with the value of its last line so far.  As a score looks at ``LOOKBACK`` earlier
+    quarters, each quarter and those before it are laid out as a short series of their own,
+    and all short series are scored in one pass together with today's whole ones.  A series'
+    quarters and their versions, bounded by the calendar, meet in one row; repeated lines are
+    reduced before.
+    """
+    lines = readable_observations(releases, "released_at", "line_id").where(period_type("period") == QUARTERLY)
+    versions = lines.groupBy(*OBSERVATION_KEY, "released_at").agg(F.max_by("value", "line_id").alias("value"))
+    version = F.struct("released_at", "value")
+    quarters = versions.groupBy(*OBSERVATION_KEY).agg(F.min("released_at").alias("first"), F.array_sort(F.collect_list(version)).alias("versions"))
+
+    place = (F.col("year").cast("long") * 4 + quarter_of("period", F.lit(QUARTERLY))).alias("place")
+    latest_first = F.sort_array(F.collect_list(F.struct(place, "year", "period", "first", "versions")), asc=False)
+    series = quarters.groupBy("series_id").agg(latest_first.alias("quarters"))
+
+    def value_at(quarter: Column, time: Column) -> Column:
+        return F.element_at(F.filter(quarter["versions"], lambda v: v["released_at"] <= time), -1)["value"]
+
+    def as_first_seen(quarter: Column) -> Column:
+        """The quarter and those before it, as they were at its first release."""
+        known = F.filter("quarters", lambda other: (other["place"] <= quarter["place"]) & (other["first"] <= quarter["first"]))
+        return F.transform(
+            F.slice(known, 1, LOOKBACK + 1),
+            lambda other: F.struct(
+                quarter["year"].alias("of_year"), quarter["period"].alias("of_period"), quarter["first"].alias("first"),
+                other["year"].alias("year"), other["period"].alias("period"), value_at(other, quarter["first"]).alias("value"),
+            ),
+        )
+
+    then = series.select("series_id", F.explode(F.flatten(F.transform("quarters", as_first_seen))).alias("row")).select("series_id", "row.*")
+    now = quarters.select("series_id", *[F.lit(None).alias(c) for c in ("of_year", "of_period", "first")], "year", "period", F.element_at("versions", -1)["value"].alias("value"))
+    part = F.struct("series_id", "of_year", "of_period", "first").alias("series_id")
+    scored = score_values(then.unionByName(now).select(part, "year", "period", "value")).select("series_id.*", "year", "period", "value", "anomaly_score", "severity")
+
+    is_now = F.col("of_year").isNull()
+    scored = scored.where(is_now | ((F.col("of_year") == F.col("year")) & (F.col("of_period") == F.col("period"))))
+    result = F.struct("value", "anomaly_score", "severity", F.col("severity").isin(*EVENT_SEVERITIES).alias("flagged"))
+    both = scored.groupBy(*OBSERVATION_KEY).agg(F.max("first").alias("first_released_at"), F.max(F.when(~is_now, result)).alias("then"), F.max(F.when(is_now, result)).alias("now"))
+    outcome = F.when(F.col("then.flagged") & F.col("now.flagged"), CONFIRMED).when(F.col("then.flagged"), WITHDRAWN).otherwise(EMERGED)
+    pairs = [F.col(f"{time}.{field}").alias(f"{name}_{time}") for field, name in [("value", "value"), ("anomaly_score", "score"), ("severity", "severity")] for time in ("then", "now")]
+    return both.where("then.flagged OR now.flagged").select(*OBSERVATION_KEY, "first_released_at", *pairs, outcome.alias("outcome"))

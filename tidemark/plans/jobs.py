@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import analysis, clean, metrics, releases
+from tidemark.operators import analysis, clean, codes, metrics, releases
 from tidemark.plans.datasets import Datasets
 from tidemark.session import apply_runtime_conf
 from tidemark.sources.layers import LayerStore
@@ -87,6 +87,17 @@ def series_catalog_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean.series_catalog_conflicts(datasets_for(spark, source_dir).raw.series)
 
 
+#: Files that spell out codes, landed as they are.
+CODE_TABLES = ["pr_period", "pr_footnote", "pr_duration", "pr_seasonal"]
+
+
+def decode_observations(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
+    """Clean observations with their codes spelt out; the code files are stored in bronze."""
+    ds, store = datasets_for(spark, source_dir), _store(spark, store_root)
+    landed = [store.write(ds.raw.table(name), "bronze", name) for name in CODE_TABLES]
+    return codes.decode_observations(ds.clean_observations, ds.clean_series, *landed)
+
+
 # Gold --------------------------------------------------------------------------------
 
 
@@ -258,3 +269,8 @@ def approx_value_percentiles_by_measure(spark: SparkSession, source_dir: str) ->
 def series_revision_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """How the published value of every series, year and period moved across releases."""
     return releases.revision_history(datasets_for(spark, source_dir).raw.table("pr_data_releases"))
+
+
+def live_anomaly_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarters flagged at their first release or today, with what became of the alert."""
+    return releases.live_anomaly_review(datasets_for(spark, source_dir).raw.table("pr_data_releases"))
