@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import analysis, clean, codes, metrics, releases
+from tidemark.operators import analysis, clean, codes, forecasts, metrics, releases
 from tidemark.plans.datasets import Datasets
 from tidemark.session import apply_runtime_conf
 from tidemark.sources.layers import LayerStore
@@ -274,3 +274,8 @@ def series_revision_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def live_anomaly_review(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarters flagged at their first release or today, with what became of the alert."""
     return releases.live_anomaly_review(datasets_for(spark, source_dir).raw.table("pr_data_releases"))
+
+
+def forecast_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every series' next four quarters with a range, and the same for its last four as a test."""
+    return forecasts.forecast_series(datasets_for(spark, source_dir).clean_observations)

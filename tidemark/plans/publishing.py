@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,9 +66,12 @@ def publish(tables: VersionedTables, lines: DataFrame) -> DataFrame:
 
 
 def publish_releases(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
-    """Publish all releases in ``source_dir`` and report on each; tables stay under ``store_root``."""
+    """Publish the releases in ``source_dir`` that ``store_root`` does not have yet, and report on all.
+
+    Without ``store_root`` all of them go to new tables in the shared folder.
+    """
     apply_runtime_conf(spark)
-    root = store_root or f"{shared_dir(spark)}/layers/releases"
+    root = store_root or f"{shared_dir(spark)}/releases-{uuid.uuid4().hex}"
     return publish(VersionedTables(spark, root), read_table(spark, source_dir, "pr_data_releases"))
 
 
