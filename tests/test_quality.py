@@ -26,13 +26,14 @@ def test_row_rules_count_and_pass_nulls(spark):
         q.accepted_values("p_values", "p", ("Q01", "Q02")),
         q.implies("n_needs_s", F.col("n").isNotNull(), F.col("s").isNotNull()),
     ]
-    got = _violations(q.row_rules(df, "silver", "t", rules))
+    got = _violations(q.table_checks(df, "silver", "t", rules))
     assert got == {"not_null:n": 1, "not_blank:s": 2, "x_range": 1, "p_values": 1, "n_needs_s": 1}
 
 
 def test_unique_counts_groups_not_rows(spark):
     df = spark.createDataFrame([(1,), (1,), (1,), (2,), (None,), (None,)], "k int")
-    assert q.unique(df, "gold", "t", ["k"]).first()["violations"] == 2
+    rules = [q.not_null("k")]
+    assert _violations(q.table_checks(df, "gold", "t", rules, ["k"], filled=True)) == {"unique": 2, "not_null:k": 2, "non_empty": 0}
 
 
 def test_exactly_one_counts_groups_without_a_flag(spark):
@@ -47,7 +48,9 @@ def test_missing_keys_ignore_null_parts(spark):
 
 
 def test_non_empty_fails_on_empty_table(spark):
-    assert q.non_empty(spark.createDataFrame([], "a int"), "bronze", "t").first()["passed"] is False
+    empty = spark.createDataFrame([], "a int")
+    assert q.table_checks(empty, "bronze", "t", filled=True).first()["passed"] is False
+    assert _violations(q.table_checks(empty, "gold", "t", [q.not_null("a")], ["a"], filled=True)) == {"unique": 0, "not_null:a": 0, "non_empty": 1}
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +72,32 @@ def test_suite_flags_annual_and_other_codes(suite):
     assert suite[("population", "non_empty")]["passed"] is False
 
 
+@pytest.fixture(scope="module")
+def damaged(data_dir, tmp_path_factory) -> str:
+    """A folder of raw tables, one of which is not readable and one missing."""
+    folder = tmp_path_factory.mktemp("damaged")
+    for name in ("pr_data_current", "pr_series", "pr_measure", "population_docs"):
+        (folder / f"{name}.parquet").symlink_to(f"{data_dir}/sf0.001/{name}.parquet")
+    (folder / "pr_sector.parquet").write_bytes(b"PAR1 no table at all PAR1")
+    return str(folder)
+
+
+def test_reports_survive_damaged_and_missing_files(spark, data_dir, damaged):
+    whole = {r.table_name: r.row_count for r in validation.run_volume_summary(spark, f"{data_dir}/sf0.001").collect()}
+    counts = {r.table_name: r.row_count for r in validation.run_volume_summary(spark, damaged).collect()}
+    readable = {"pr_data_current", "pr_series", "pr_measure", "population", "clean_observations", "clean_population", "population_context"}
+    assert counts == {name: count if name in readable else None for name, count in whole.items()}
+
+    key = lambda r: (r.table_name, r.check_name)
+    expected = {key(r): tuple(r) for r in validation.run_quality_report(spark, f"{data_dir}/sf0.001").collect()}
+    found = {key(r): tuple(r) for r in validation.run_quality_report(spark, damaged).collect()}
+    assert {k: v for k, v in found.items() if k[0] in readable} == {k: v for k, v in expected.items() if k[0] in readable}
+    failed = {k for k, v in found.items() if v[3] is None and v[4] is False}
+    assert ("pr_sector", "readable") in failed and ("anomaly_events", "readable") in failed and (None, "check_keys_exist") in failed
+    gate = validation.run_quality_gate(spark, damaged, enforce=False).first()
+    assert gate.failed_checks >= len(failed) - 1 and "pr_class.readable" in gate.failed_names
+
+
 def test_gate_summary_and_enforcement(spark):
     checks = spark.createDataFrame(
         [("gold", "b", "x", 0, True), ("gold", "a", "y", 3, False), ("silver", "a", "z", 1, False)],

@@ -70,33 +70,29 @@ def _result(df: DataFrame, layer: str, table: str, check_name: str, violations:
     )
 
 
-def row_rules(df: DataFrame, layer: str, table: str, rules: Sequence[RowRule]) -> DataFrame:
-    """Evaluate every rule of a table in one aggregate; one result row per rule."""
-    counts = df.agg(*[F.count_if(r.violation).alias(f"_r{i}") for i, r in enumerate(rules)])
-    stacked = counts.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(r.check_name).alias("check_name"), F.col(f"_r{i}").alias("violations")) for i, r in enumerate(rules)])
-        ).alias("r")
-    )
-    return stacked.select(
-        F.lit(layer).alias("layer"),
-        F.lit(table).alias("table_name"),
-        F.col("r.check_name").alias("check_name"),
-        F.col("r.violations").cast("bigint").alias("violations"),
-        (F.col("r.violations") == 0).alias("passed"),
-    )
-
+def table_checks(
+    df: DataFrame, layer: str, table: str, rules: Sequence[RowRule] = (), keys: Sequence[str] = (), filled: bool = False
+) -> DataFrame:
+    """All checks of one table in one pass: its row rules, ``unique`` keys and ``non_empty`` if it must be ``filled``.
 
-def non_empty(df: DataFrame, layer: str, table: str) -> DataFrame:
-    """One violation when the table has no rows."""
-    counted = df.agg(F.count(F.lit(1)).alias("_n"))
-    return _result(counted, layer, table, "non_empty", F.when(F.col("_n") == 0, 1).otherwise(0))
-
-
-def unique(df: DataFrame, layer: str, table: str, keys: Sequence[str]) -> DataFrame:
-    """Number of key groups holding more than one row (not surplus rows); NULL keys group."""
-    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.count_if(F.col("_n") > 1).alias("_dup"))
-    return _result(groups, layer, table, "unique", F.col("_dup"))
+    With keys, each group of rows is counted first and the groups are then summed up.
+    """
+    counts = [F.count_if(rule.violation) for rule in rules]
+    if keys:
+        groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), *[c.alias(f"_r{i}") for i, c in enumerate(counts)])
+        rows, repeated = F.coalesce(F.sum("_n"), F.lit(0)), F.count_if(F.col("_n") > 1)
+        counts = [F.coalesce(F.sum(f"_r{i}"), F.lit(0)) for i in range(len(rules))]
+        df = groups
+    else:
+        rows, repeated = F.count(F.lit(1)), F.lit(0)
+    found = [(rule.check_name, count) for rule, count in zip(rules, counts)]
+    found += [("unique", repeated)] if keys else []
+    found += [("non_empty", F.when(rows == 0, 1).otherwise(0))] if filled else []
+    counted = df.agg(*[count.cast("bigint").alias(f"_v{i}") for i, (_, count) in enumerate(found)])
+    results = F.array(*[F.struct(F.lit(name).alias("name"), F.col(f"_v{i}").alias("violations")) for i, (name, _) in enumerate(found)])
+    return counted.select(F.explode(results).alias("r")).select(
+        F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), F.col("r.name").alias("check_name"), "r.violations", (F.col("r.violations") == 0).alias("passed")
+    )
 
 
 def exactly_one(df: DataFrame, layer: str, table: str, check_name: str, key: str, flag: str) -> DataFrame:

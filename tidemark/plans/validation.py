@@ -8,18 +8,20 @@ violations, passed)`` row and the whole suite is one report DataFrame.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-from pyspark.errors import AnalysisException
 
 from tidemark.functions import QUARTERLY
 from tidemark.functions.movement import DECREASE, INCREASE, LARGE, MODERATE, NO_CHANGE, STABLE, UNKNOWN
 from tidemark.operators import quality as q
 from tidemark.operators.anomaly import EVENT_SEVERITIES, SEVERITY_LEVELS
-from tidemark.plans.datasets import SHARED_DATASETS, Datasets
+from tidemark.plans.datasets import Datasets
 from tidemark.plans.jobs import datasets_for
 from tidemark.sources.layers import LayerStore
 
@@ -47,6 +49,14 @@ TABLE_LAYERS: dict[str, str] = {
 }
 
 OBSERVATION_KEY = ["series_id", "year", "period"]
+CHECK_SCHEMA = "layer string, table_name string, check_name string, violations bigint, passed boolean"
+VOLUME_SCHEMA = "layer string, table_name string, row_count bigint"
+#: What a missing table and a damaged file raise.
+READ_ERRORS = (PySparkException, Py4JJavaError)
+#: Parts of a report that are computed at the same time.
+PARTS_AT_ONCE = 4
+#: Datasets that many tables of the whole suite derive from.
+MUCH_READ = ["clean_observations", "clean_series", "fact_productivity"]
 ACCEPTED_PERIODS = ("Q01", "Q02", "Q03", "Q04")
 
 
@@ -63,97 +73,95 @@ def _t(ds: Datasets, name: str) -> tuple[DataFrame, str, str]:
     return table(ds, name), TABLE_LAYERS[name], name
 
 
+UNIQUE_KEYS: dict[str, list[str]] = {
+    "clean_observations": OBSERVATION_KEY,
+    "enrich_observations": OBSERVATION_KEY,
+    "fact_productivity": OBSERVATION_KEY,
+    "series_quarterly_metrics": OBSERVATION_KEY,
+    "anomaly_events": OBSERVATION_KEY,
+    "clean_series": ["series_id"],
+    "dim_series": ["series_id"],
+    "clean_population": ["nation_id", "year"],
+    "population_context": ["nation_id", "year"],
+    "series_annual_metrics": ["series_id", "year"],
+}
+
+
+def row_rules(name: str) -> dict[str, list[q.RowRule]]:
+    """The row rules of a table, by the check that they belong to."""
+    return {
+        "population": lambda: {"not_null": [q.not_null("year")]},
+        "clean_observations": lambda: {
+            "not_null": [q.not_null(c) for c in ["series_id", "year", "period", "value"]],
+            "in_range": [q.in_range("year_range", "year", 1900, 2100)],
+            "accepted_values": [q.accepted_values("period_values", "period", ACCEPTED_PERIODS)],
+        },
+        "clean_series": lambda: {"not_null": [q.not_null("sector_name"), q.not_null("measure_text")]},
+        "clean_population": lambda: {"in_range": [q.in_range("population_positive", "population", lo=0, strict_lo=True)]},
+        "dim_series": lambda: {"not_blank": [q.not_blank("series_label")]},
+        "fact_productivity": lambda: {
+            "implies": [
+                q.implies("quarter_for_quarterly", F.col("period_type") == QUARTERLY, F.col("quarter").between(1, 4)),
+                q.implies("date_present", F.lit(True), F.col("observation_date").isNotNull()),
+            ]
+        },
+        "series_movement": lambda: {
+            "accepted_values": [
+                q.accepted_values("direction_values", "movement_direction", (INCREASE, DECREASE, NO_CHANGE)),
+                q.accepted_values("magnitude_values", "movement_magnitude", (STABLE, MODERATE, LARGE, UNKNOWN)),
+            ]
+        },
+        "anomaly_scores": lambda: {
+            "in_range": [q.in_range("score_non_negative", "anomaly_score", lo=0)],
+            "accepted_values": [q.accepted_values("severity_values", "severity", SEVERITY_LEVELS)],
+            "implies": [q.implies("ready_has_history", F.col("baseline_ready"), F.col("baseline_observation_count") >= 4)],
+        },
+        "anomaly_events": lambda: {
+            "not_blank": [q.not_blank("anomaly_reason")],
+            "accepted_values": [q.accepted_values("event_severity", "severity", EVENT_SEVERITIES)],
+        },
+    }.get(name, dict)()
+
+
+def _rule_check(ds: Datasets, kind: str) -> DataFrame:
+    """The rules of one kind over all tables that have some."""
+    found = {name: row_rules(name).get(kind) for name in TABLE_LAYERS}
+    return q.stack([q.table_checks(*_t(ds, name), rules) for name, rules in found.items() if rules])
+
+
 def check_non_empty(ds: Datasets) -> DataFrame:
     """Each bronze table must hold rows."""
-    return q.stack([q.non_empty(*_t(ds, n)) for n, layer in TABLE_LAYERS.items() if layer == "bronze"])
+    return q.stack([q.table_checks(*_t(ds, n), filled=True) for n, layer in TABLE_LAYERS.items() if layer == "bronze"])
 
 
 def check_not_null(ds: Datasets) -> DataFrame:
     """Required columns must be filled."""
-    return q.stack(
-        [
-            q.row_rules(*_t(ds, "population"), [q.not_null("year")]),
-            q.row_rules(*_t(ds, "clean_observations"), [q.not_null(c) for c in ["series_id", "year", "period", "value"]]),
-            q.row_rules(*_t(ds, "clean_series"), [q.not_null("sector_name"), q.not_null("measure_text")]),
-        ]
-    )
+    return _rule_check(ds, "not_null")
 
 
 def check_not_blank(ds: Datasets) -> DataFrame:
     """Labels and anomaly reasons must not be blank."""
-    return q.stack(
-        [
-            q.row_rules(*_t(ds, "dim_series"), [q.not_blank("series_label")]),
-            q.row_rules(*_t(ds, "anomaly_events"), [q.not_blank("anomaly_reason")]),
-        ]
-    )
+    return _rule_check(ds, "not_blank")
 
 
 def check_in_range(ds: Datasets) -> DataFrame:
     """Years, populations and scores must lie in their ranges."""
-    return q.stack(
-        [
-            q.row_rules(*_t(ds, "clean_observations"), [q.in_range("year_range", "year", 1900, 2100)]),
-            q.row_rules(*_t(ds, "clean_population"), [q.in_range("population_positive", "population", lo=0, strict_lo=True)]),
-            q.row_rules(*_t(ds, "anomaly_scores"), [q.in_range("score_non_negative", "anomaly_score", lo=0)]),
-        ]
-    )
+    return _rule_check(ds, "in_range")
 
 
 def check_accepted_values(ds: Datasets) -> DataFrame:
     """Codes must come from their accepted sets."""
-    return q.stack(
-        [
-            q.row_rules(*_t(ds, "clean_observations"), [q.accepted_values("period_values", "period", ACCEPTED_PERIODS)]),
-            q.row_rules(
-                *_t(ds, "series_movement"),
-                [
-                    q.accepted_values("direction_values", "movement_direction", (INCREASE, DECREASE, NO_CHANGE)),
-                    q.accepted_values("magnitude_values", "movement_magnitude", (STABLE, MODERATE, LARGE, UNKNOWN)),
-                ],
-            ),
-            q.row_rules(*_t(ds, "anomaly_scores"), [q.accepted_values("severity_values", "severity", SEVERITY_LEVELS)]),
-            q.row_rules(*_t(ds, "anomaly_events"), [q.accepted_values("event_severity", "severity", EVENT_SEVERITIES)]),
-        ]
-    )
+    return _rule_check(ds, "accepted_values")
 
 
-UNIQUE_KEYS: dict[str, list[str]] = {
-    "clean_observations": OBSERVATION_KEY,
-    "enrich_observations": OBSERVATION_KEY,
-    "fact_productivity": OBSERVATION_KEY,
-    "series_quarterly_metrics": OBSERVATION_KEY,
-    "anomaly_events": OBSERVATION_KEY,
-    "clean_series": ["series_id"],
-    "dim_series": ["series_id"],
-    "clean_population": ["nation_id", "year"],
-    "population_context": ["nation_id", "year"],
-    "series_annual_metrics": ["series_id", "year"],
-}
+def check_implies(ds: Datasets) -> DataFrame:
+    """Quarterly facts carry a quarter and every fact a date; ready scores have history."""
+    return _rule_check(ds, "implies")
 
 
 def check_unique(ds: Datasets) -> DataFrame:
     """Keys must identify one row."""
-    return q.stack([q.unique(*_t(ds, name), keys) for name, keys in UNIQUE_KEYS.items()])
-
-
-def check_implies(ds: Datasets) -> DataFrame:
-    """Quarterly facts carry a quarter and every fact a date; ready scores have history."""
-    return q.stack(
-        [
-            q.row_rules(
-                *_t(ds, "fact_productivity"),
-                [
-                    q.implies("quarter_for_quarterly", F.col("period_type") == QUARTERLY, F.col("quarter").between(1, 4)),
-                    q.implies("date_present", F.lit(True), F.col("observation_date").isNotNull()),
-                ],
-            ),
-            q.row_rules(
-                *_t(ds, "anomaly_scores"),
-                [q.implies("ready_has_history", F.col("baseline_ready"), F.col("baseline_observation_count") >= 4)],
-            ),
-        ]
-    )
+    return q.stack([q.table_checks(*_t(ds, name), keys=keys) for name, keys in UNIQUE_KEYS.items()])
 
 
 def check_exactly_one_best_year(ds: Datasets) -> DataFrame:
@@ -179,86 +187,83 @@ def coverage_gap(ds: Datasets) -> DataFrame:
     )
 
 
-SUITE: list[Callable[[Datasets], DataFrame]] = [
-    check_non_empty,
-    check_not_null,
-    check_not_blank,
-    check_in_range,
-    check_accepted_values,
-    check_unique,
-    check_implies,
-    check_exactly_one_best_year,
-    check_keys_exist,
-]
+def _all_checks_of(name: str) -> Callable[[Datasets], DataFrame]:
+    """Every check that needs only the table ``name``, in one pass over it."""
+    rules = [rule for kind in row_rules(name).values() for rule in kind]
+    return lambda ds: q.table_checks(*_t(ds, name), rules, UNIQUE_KEYS.get(name, ()), TABLE_LAYERS[name] == "bronze")
+
 
+def _attempt(part: Callable[[], DataFrame], failed: dict[str, object], schema: str) -> list[tuple]:
+    """The rows of a part of a report, or the row ``failed`` if a table that it needs can't be read.
 
-def _attempt(check: Callable[[Datasets], DataFrame], ds: Datasets) -> DataFrame:
-    """The rows of a check, or a failed row named after it if a table can't be read."""
+    A damaged file shows only when it is read, so the part is computed here; it has a few rows.
+    """
+    names = [field.split()[0] for field in schema.split(", ")]
     try:
-        return check(ds)
-    except AnalysisException as err:
-        log.warning("%s cannot run: %s", check.__name__, err)
-        row = {"check_name": check.__name__, "passed": False}
-        types = {"violations": "bigint", "passed": "boolean"}
-        return ds.raw.spark.range(1).select(*[F.lit(row.get(c)).cast(types.get(c, "string")).alias(c) for c in q.CHECK_COLUMNS])
+        return [tuple(row) for row in part().select(*names).collect()]
+    except READ_ERRORS as err:
+        log.warning("%s cannot be read: %s", failed.get("table_name"), str(err).splitlines()[0])
+        return [tuple(failed.get(name) for name in names)]
+
 
+def _report(spark: SparkSession, parts: list[tuple[Callable[[], DataFrame], dict[str, object]]], schema: str) -> DataFrame:
+    """All parts, some of them computed at the same time."""
+    with ThreadPoolExecutor(PARTS_AT_ONCE) as pool:
+        rows = list(pool.map(lambda part: _attempt(*part, schema), parts))
+    return spark.createDataFrame([row for part in rows for row in part], schema)
 
-def check_results(ds: Datasets) -> DataFrame:
-    """Every check that can fail, one row each."""
-    return q.stack([_attempt(check, ds) for check in SUITE])
+
+def check_results(ds: Datasets, more: Sequence[Callable[[Datasets], DataFrame]] = ()) -> DataFrame:
+    """Every check that can fail, one row each, and the results of ``more``.
+
+    If a table can't be read, one failed row stands for its checks; the other tables have theirs.
+    """
+    own = {name: _all_checks_of(name) for name in TABLE_LAYERS if row_rules(name) or name in UNIQUE_KEYS or TABLE_LAYERS[name] == "bronze"}
+    parts = [(partial(check, ds), {"layer": TABLE_LAYERS[name], "table_name": name, "check_name": "readable", "passed": False}) for name, check in own.items()]
+    parts += [(partial(check, ds), {"check_name": check.__name__, "passed": False}) for check in (check_exactly_one_best_year, check_keys_exist, *more)]
+    return _report(ds.raw.spark, parts, CHECK_SCHEMA)
 
 
 def quality_report(ds: Datasets) -> DataFrame:
     """The full suite with a readable ``details`` column."""
-    results = check_results(ds).unionByName(_attempt(coverage_gap, ds))
-    details = F.when(
-        F.col("check_name") == "coverage_from_fact",
-        F.format_string("informational: %d fact keys without a score", F.col("violations")),
-    ).otherwise(F.format_string("%d violation(s)", F.col("violations")))
+    results = check_results(ds, [coverage_gap])
+    details = (
+        F.when(F.col("violations").isNull(), F.lit("a table cannot be read"))
+        .when(F.col("check_name") == "coverage_from_fact", F.format_string("informational: %d fact keys without a score", F.col("violations")))
+        .otherwise(F.format_string("%d violation(s)", F.col("violations")))
+    )
     return results.select(*q.CHECK_COLUMNS, details.alias("details"))
 
 
-VOLUME_SCHEMA = StructType(
-    [StructField("layer", StringType()), StructField("table_name", StringType()), StructField("row_count", LongType())]
-)
-
-
 def volume_summary(ds: Datasets) -> DataFrame:
     """Row count of every layer table; a table that cannot be read counts as NULL."""
-    spark = ds.raw.spark
-    parts = []
-    for name, layer in TABLE_LAYERS.items():
-        try:
-            df = table(ds, name)
-            parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count"
-            ))
-        except AnalysisException as err:
-            log.warning("table %s cannot be read: %s", name, err)
-            parts.append(spark.createDataFrame([(layer, name, None)], VOLUME_SCHEMA))
-    return q.stack(parts)
+    count = lambda name: _t(ds, name)[0].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(TABLE_LAYERS[name]).alias("layer"), F.lit(name).alias("table_name"), "row_count")
+    parts = [(partial(count, name), {"layer": layer, "table_name": name}) for name, layer in TABLE_LAYERS.items()]
+    return _report(ds.raw.spark, parts, VOLUME_SCHEMA)
 
 
 # Jobs --------------------------------------------------------------------------------
 
 
-def shared_datasets(spark: SparkSession, source_dir: str) -> Datasets:
-    """The dataset graph with its shared upstream datasets computed once.
+def shared_datasets(spark: SparkSession, source_dir: str, stored: Sequence[str] = MUCH_READ) -> Datasets:
+    """The dataset graph with the datasets ``stored`` computed once.
 
     A dataset whose source can't be read is left out; whatever needs it fails on its own.
     """
     ds = datasets_for(spark, source_dir)
-    for name in SHARED_DATASETS:
+    for name in stored:
         try:
             ds.materialize([name])
-        except AnalysisException as err:
-            log.warning("%s cannot be built: %s", name, err)
+        except READ_ERRORS as err:
+            log.warning("%s cannot be built: %s", name, str(err).splitlines()[0])
     return ds
 
 
-def _job(check: Callable[[Datasets], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+def _job(check: Callable[[Datasets], DataFrame], *stored: str) -> Callable[[SparkSession, str], DataFrame]:
+    """``check`` as a job that stores the datasets it reads more than once."""
+
     def run(spark: SparkSession, source_dir: str) -> DataFrame:
-        return check(shared_datasets(spark, source_dir))
+        return check(shared_datasets(spark, source_dir, stored))
 
     run.__name__ = check.__name__
     run.__doc__ = check.__doc__
@@ -295,10 +300,10 @@ def summarize_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 run_check_non_empty = _job(check_non_empty)
 run_check_not_null = _job(check_not_null)
 run_check_not_blank = _job(check_not_blank)
-run_check_in_range = _job(check_in_range)
-run_check_accepted_values = _job(check_accepted_values)
-run_check_unique = _job(check_unique)
-run_check_implies = _job(check_implies)
+run_check_in_range = _job(check_in_range, "clean_observations")
+run_check_accepted_values = _job(check_accepted_values, "clean_observations", "trailing_metrics")
+run_check_unique = _job(check_unique, "clean_observations", "clean_series", "fact_productivity")
+run_check_implies = _job(check_implies, "fact_productivity")
 run_check_exactly_one_best_year = _job(check_exactly_one_best_year)
-run_check_keys_exist = _job(check_keys_exist)
-run_coverage_gap = _job(coverage_gap)
+run_check_keys_exist = _job(check_keys_exist, "clean_observations")
+run_coverage_gap = _job(coverage_gap, "fact_productivity")
