@@ -3,6 +3,7 @@
 
 from __future__ import annotations
 
+import io
 import uuid
 from collections import Counter, defaultdict
 from datetime import datetime
@@ -12,7 +13,8 @@ from tests.helpers import duck
 from tidemark.operators import ingest
 from tidemark.plans import ingestion
 from tidemark.sources import listings as pages
-from tidemark.sources.envelopes import flatten_records, validate_envelopes
+from tidemark.sources.envelopes import flatten_records, read_documents, validate_envelopes
+from tidemark.sources.landing import FetchError, land_files
 
 BASE = "https://files.example.invalid/pub/"
 
@@ -207,4 +209,42 @@ def test_run_summary_without_files_to_fetch(spark, tmp_path):
     _audit(spark).write.parquet(str(tmp_path / "audit"))
     places = f"audit_{uuid.uuid4().hex}", str(tmp_path / "audit"), str(tmp_path / "landed")
     summary = ingestion.run_incremental_ingestion(listings, *places, "run-4")
-    assert [tuple(r) for r in summary.collect()] == [("run-4", 0, 0, 0, 0, None, None)]
+    assert [tuple(r) for r in summary.collect()] == [("run-4", 0, 0, 0, 0, 0, 0, None, None)]
+
+
+def test_run_summary_counts_every_listed_file(spark, tmp_path):
+    entry = lambda name: f' 3/7/2024  8:30 AM  7 <A HREF="/p/{name}">{name}</A><br>'
+    page = "".join(map(entry, ("pr.a", "pr.b", "pr.c", "pr.gone")))
+    listings = spark.createDataFrame([(1, BASE, datetime(2024, 3, 9), page)], LISTING_SCHEMA)
+    known = [("pr.a", "u", datetime(2024, 3, 7, 8, 30), datetime(2024, 3, 8), 200, "SUCCESS", "NEW", None, "run-1")]
+    spark.createDataFrame(known, AUDIT_SCHEMA).write.parquet(str(tmp_path / "audit"))
+
+    def fetch(url: str) -> io.BytesIO:
+        if url.endswith("gone"):
+            raise FetchError("404 Client Error", 404)
+        return io.BytesIO(b"content" * 3_000_000)
+
+    places = f"audit_{uuid.uuid4().hex}", str(tmp_path / "audit"), str(tmp_path / "landed")
+    row = ingestion.run_incremental_ingestion(listings, *places, "run-5", fetch).first()
+    assert (row.discovered, row.skipped, row.attempts, row.downloaded, row.failed) == (4, 1, 3, 2, 1)
+    assert (tmp_path / "landed" / "pr.b").read_bytes() == b"content" * 3_000_000
+
+
+def test_a_broken_connection_leaves_no_file(spark, tmp_path):
+    class Broken(io.BytesIO):
+        length = 5  # what an HTTP response that ended too early still expects
+
+    plan = spark.createDataFrame([("pr.a", "u/a", None, "NEW")], "file_name string, source_url string, source_modified_at timestamp, change_type string")
+    row = land_files(plan, str(tmp_path), "run", lambda url: Broken(b"half")).first()
+    assert (row.status, row.error_message) == ("FAILED", "Connection error: 5 bytes missing")
+    assert list(tmp_path.iterdir()) == []
+
+
+def test_documents_are_read_one_per_file(spark, tmp_path):
+    record = '{"Nation ID": "N000000", "Nation": "Home", "Year": "2013", "Population": 5}'
+    (tmp_path / "a.json").write_text('{\n  "data": [\n    ' + record + "\n  ]\n}", "utf-8")
+    (tmp_path / "b.json").write_text("no JSON: é", "utf-8")
+    docs = read_documents(spark, str(tmp_path))
+    assert {r.source_url.rsplit("/", 1)[1]: r.body[:7] for r in docs.collect()} == {"a.json": '{\n  "da', "b.json": "no JSON"}
+    assert docs.select("doc_id").distinct().count() == 2
+    assert [(r.year, r.population) for r in flatten_records(docs).collect()] == [("2013", 5.0)]

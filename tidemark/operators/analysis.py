@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import clean_text, direction
@@ -62,18 +62,14 @@ def headline_series(raw_observations: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("count"), F.asc("series_id")).limit(1).select("series_id")
 
 
-def series_period_lookup(fact: DataFrame, series: DataFrame, period: str = HEADLINE_PERIOD) -> DataFrame:
-    """One series' values for one period code across years, newest first.
+def is_lookup_line(series_id: str | None, period: str = HEADLINE_PERIOD) -> Column:
+    """Whether a raw observation line is of the given series and period."""
+    return (clean_text("series_id") == F.lit(series_id)) & (F.upper(clean_text("period")) == period)
 
-    ``series`` is a one-row DataFrame naming the series (for example
-    ``headline_series``); it is broadcast, its size being one row by construction.
-    """
-    picked = fact.join(F.broadcast(series.select("series_id")), on="series_id", how="left_semi")
-    return (
-        picked.where(F.col("period") == period)
-        .select("year", "series_id", "series_label", "period", "value", "population")
-        .orderBy(F.desc("year"))
-    )
+
+def series_period_lookup(fact: DataFrame) -> DataFrame:
+    """The facts of one series and period across years, newest first."""
+    return fact.select("year", "series_id", "series_label", "period", "value", "population").orderBy(F.desc("year"))
 
 
 def population_gaps(fact: DataFrame) -> DataFrame:

@@ -81,20 +81,22 @@ def reconcile_ingestion_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     return reconciliation.reconcile_runs(raw.listings, listed, raw.audit)
 
 
-def changes_to_fetch(listings: DataFrame, audit: DataFrame) -> DataFrame:
-    """Files of the latest listing of each directory that still need fetching.
+def listed_changes(listings: DataFrame, audit: DataFrame) -> DataFrame:
+    """Files of the latest listing of each directory, and whether they need fetching.
 
-    Columns: base_url, listing_id, file_name, source_url, source_modified_at, change_type.
+    Columns: base_url, listing_id, file_name, source_url, source_modified_at, change_type, to_fetch.
     """
     latest_pages = listing_pages.latest_listings(listings)
     current = listings.join(latest_pages, on="listing_id", how="left_semi")
     listed = listing_pages.dedupe_listing(listing_pages.parse_listing(current))
     changes = ingest.detect_changes(listed, ingest.latest_version(audit))
-    return (
-        changes.where(F.col("to_fetch"))
-        .join(listed.select("listing_id", "file_name", "base_url"), on=["listing_id", "file_name"])
-        .select("base_url", "listing_id", "file_name", "source_url", "source_modified_at", "change_type")
-    )
+    placed = changes.join(listed.select("listing_id", "file_name", "base_url"), on=["listing_id", "file_name"])
+    return placed.select("base_url", "listing_id", "file_name", "source_url", "source_modified_at", "change_type", "to_fetch")
+
+
+def changes_to_fetch(listings: DataFrame, audit: DataFrame) -> DataFrame:
+    """The ``listed_changes`` that still need fetching."""
+    return listed_changes(listings, audit).where("to_fetch").drop("to_fetch")
 
 
 def resume_interrupted_ingestion(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -147,7 +149,8 @@ def run_incremental_ingestion(
     Parses the latest listing of each directory, compares it with the stored audit
     log, lands new and changed files into ``dest_dir``, appends one attempt row per
     file to the audit table and summarises the run, with zeros when nothing needs
-    fetching.  A listing page without entries is logged as an error and does not stop
+    fetching: besides the columns of ``run_summary`` the files discovered in the listings
+    and those skipped because they are up to date.  A listing page without entries is logged as an error and does not stop
     the other directories.
     """
     spark = listings.sparkSession
@@ -157,9 +160,10 @@ def run_incremental_ingestion(
         log.error("%d directory listing(s) yielded no file entries in run %s", n_errors, run_id)
     empty_audit = spark.createDataFrame([], AUDIT_SCHEMA)
     audit = append_audit(spark, empty_audit, audit_table, audit_location)
-    plan = changes_to_fetch(listings, audit)
-    attempts = land_files(plan, dest_dir, run_id, fetch)
+    listed = listed_changes(listings, audit).checkpoint(eager=True)
+    found = listed.agg(F.count(F.lit(1)).alias("discovered"), F.count_if(~F.col("to_fetch")).alias("skipped"))
+    attempts = land_files(listed.where("to_fetch"), dest_dir, run_id, fetch)
     stored = append_audit(spark, attempts, audit_table, audit_location)
     summary = ingest.run_summary(stored.where(F.col("ingestion_run_id") == run_id))
-    run = spark.createDataFrame([(run_id,)], "ingestion_run_id string")
+    run = found.select(F.lit(run_id).alias("ingestion_run_id"), "discovered", "skipped")
     return run.join(summary, "ingestion_run_id", "left").fillna(0)

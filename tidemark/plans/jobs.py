@@ -201,9 +201,14 @@ def best_year_by_series(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def series_period_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The headline series' Q01 values across years, newest first, with population."""
+    """The headline series' Q01 values across years, newest first, with population.
+
+    Only the raw lines of that series and period are cleaned and enriched.
+    """
     ds = datasets_for(spark, source_dir)
-    return analysis.series_period_lookup(ds.fact_productivity, ds.headline_series)
+    headline = ds.headline_series.first()
+    lines = ds.raw.observations.where(analysis.is_lookup_line(headline and headline.series_id))
+    return analysis.series_period_lookup(Datasets(ds.raw.with_tables(pr_data_current=lines)).fact_productivity)
 
 
 def population_gaps(spark: SparkSession, source_dir: str) -> DataFrame:

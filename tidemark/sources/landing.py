@@ -4,8 +4,8 @@ Copies run on the executors with ``mapInPandas``: the plan of files to fetch is
 spread over tasks, each task fetches its files one by one, writes each to a temporary
 name beside the destination and renames it into place (so readers never see a half
 written file and a retried task simply rewrites the same bytes), checks that the file
-landed, and emits one SUCCESS or FAILED attempt row.  One failure never stops the
-other files.  The fetch function is injected, so tests and mirrors can serve files
+landed, and emits one SUCCESS or FAILED attempt row.  Content passes in chunks, so files
+may be of any size.  One failure never stops the other files.  The fetch function is injected, so tests and mirrors can serve files
 from ``file://`` folders.
 """
 
@@ -19,6 +19,7 @@ import urllib.request
 import uuid
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
+from typing import BinaryIO
 
 import pandas as pd
 from pyarrow import fs
@@ -28,7 +29,9 @@ from pyspark.sql import functions as F
 
 from tidemark.sources.audit import AUDIT_SCHEMA
 
-Fetch = Callable[[str], bytes]
+#: Gives the content of a URL, or an open stream of it.
+Fetch = Callable[[str], bytes | BinaryIO]
+CHUNK_BYTES = 8 << 20
 
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
@@ -42,20 +45,35 @@ class FetchError(RuntimeError):
         self.http_status = http_status
 
 
-def http_fetch(url: str, timeout: float = 120.0) -> bytes:
-    """Fetch ``url`` over HTTP(S) or from a ``file://`` path."""
+def http_fetch(url: str, timeout: float = 120.0) -> BinaryIO:
+    """Open ``url`` over HTTP(S) or from a ``file://`` path."""
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as response:
-            return response.read()
+        return urllib.request.urlopen(url, timeout=timeout)
     except urllib.error.HTTPError as err:
         raise FetchError(f"{err.code} Client Error: {err.reason}", err.code) from err
     except (urllib.error.URLError, OSError) as err:
         raise FetchError(f"Connection error: {err}", None) from err
 
 
+def _chunks(content: bytes | BinaryIO) -> Iterator[bytes]:
+    """The content piece by piece; raises ``FetchError`` if the connection breaks off."""
+    if isinstance(content, bytes):
+        yield content
+        return
+    with content:
+        try:
+            while chunk := content.read(CHUNK_BYTES):
+                yield chunk
+        except Exception as err:
+            raise FetchError(f"Connection error: {err}", None) from err
+        # HTTP responses count down the bytes that are still to come.
+        if missing := getattr(content, "length", None):
+            raise FetchError(f"Connection error: {missing} bytes missing", None)
+
+
 def _land_one(url: str, dest: str, fetch: Fetch) -> tuple[int | None, str | None]:
     try:
-        payload = fetch(url)
+        content = fetch(url)
     except FetchError as err:
         return err.http_status, str(err)
     except Exception as err:
@@ -64,13 +82,20 @@ def _land_one(url: str, dest: str, fetch: Fetch) -> tuple[int | None, str | None
         system, path = _locate(dest)
         system.create_dir(os.path.dirname(path), recursive=True)
         temporary = f"{path}.part-{uuid.uuid4().hex}"
-        with system.open_output_stream(temporary) as out:
-            out.write(payload)
+        written = 0
+        try:
+            with system.open_output_stream(temporary) as out:
+                for chunk in _chunks(content):
+                    out.write(chunk)
+                    written += len(chunk)
+        except FetchError as err:
+            system.delete_file(temporary)
+            return err.http_status, str(err)
         system.move(temporary, path)
         landed = system.get_file_info(path)
     except (OSError, ValueError) as err:
         return 200, f"Cannot write {dest}: {err}"
-    if landed.size != len(payload):
+    if landed.size != written:
         return 200, "File missing or incomplete after copy"
     return 200, None
 
