@@ -61,6 +61,28 @@ def test_mixed_texts_hold_the_words_taken(spark):
     assert words == +Counter(drawn)
 
 
+def test_mixed_rows_lie_in_the_order_of_their_shards(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_BLOCKS", 20)
+    docs = table(spark, [prose(k, 700) for k in range(60)])
+    first = {(r.doc_id, part.pass_no): [] for r in mixing.draw_documents(docs).collect() for part in r.parts}
+    for r in mixing.draw_documents(docs).collect():
+        for part in r.parts:
+            first[r.doc_id, part.pass_no].append((part.shard, part.position))
+    places = {(shard, position) for parts in first.values() for shard, position in parts}
+    assert len({shard for shard, _ in places}) > 4
+    expected = Counter(min(parts)[0] for parts in first.values())
+    rows = mixing.mix_documents(docs).select("doc_id", F.spark_partition_id().alias("file")).collect()
+    by_file = defaultdict(list)
+    for r in rows:
+        by_file[r.file].append(r.doc_id)
+    assert len(rows) == expected.total()
+    shards = defaultdict(list)
+    for (doc_id, _), parts in first.items():
+        shards[min(parts)[0]].append((min(parts), doc_id))
+    runs = [[doc_id for _, doc_id in sorted(shard)] for shard in shards.values()]
+    assert all(any(files[at : at + len(run)] == run for files in by_file.values() for at in range(len(files))) for run in runs)
+
+
 def test_permutations_are_one_to_one_and_undone(spark):
     for size in (1, 2, 7, 1000):
         numbers = spark.range(size).select(F.col("id"), F.col("id").alias("x"), F.lit(size).cast("long").alias("size"))

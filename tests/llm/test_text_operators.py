@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.llm.helpers import ODD_TEXTS, prose, table
-from tidemark.llm import chat_format, contamination, line_dedup, personal_data, queries, repetition, simple8b, token_counts, token_files
+from tidemark.llm import chat_format, contamination, line_dedup, mixing, near_duplicates, personal_data, queries, repetition, simple8b, token_counts, token_files
 from tidemark.llm.storage import new_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -314,3 +314,11 @@ def test_extra_columns_with_names_in_use(spark):
     docs = table(spark, [prose(1, 50), None])
     assert repetition.measure_repetition(docs).count() == line_dedup.drop_repeated_lines(docs).count() == 2
     assert repetition.keep_unrepetitive(docs).columns == docs.columns
+
+
+def test_clashing_names_pass_every_pipeline_stage(spark):
+    docs = table(spark, [prose(1, 50), prose(1, 50), None, ""]).selectExpr("*", *(f"doc_id AS {name}" for name in ("gone", "_gone", "Of", "_of", "parts", "_parts", "place", "size", "mark", "group")))
+    items = spark.createDataFrame([("i", "no such words")], "item_id string, text string")
+    for stage in (repetition.keep_unrepetitive, near_duplicates.drop_near_duplicates, lambda d: contamination.drop_contaminated(d, items), mixing.mix_documents):
+        kept = stage(docs)
+        assert kept.columns == docs.columns and all(r.gone == r.Of == r.mark == r.doc_id for r in kept.collect())

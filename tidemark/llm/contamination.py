@@ -8,9 +8,8 @@ words and characters.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,67 +21,68 @@ from tidemark.llm.common import as_bytes, cut, filter_rows, map_arrow
 NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or b >= 97 and b <= 122 or b >= 128 else 32 for b in range(256))
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 WINDOW_WORDS = 10
-#: Benchmark text that one automaton takes; a larger benchmark is scanned for in several passes.
-MAX_AUTOMATON_BYTES = 16 << 20
+#: Benchmark text that one automaton takes, which needs up to 100 bytes for each of it; a larger benchmark is scanned for in several passes.
+MAX_AUTOMATON_BYTES = 4 << 20
+
+
+Items = tuple[tuple[str, bytes], ...]
 
 
 def words_of(text: bytes) -> list[bytes]:
     return text.translate(NORMAL).split()
 
 
-@dataclass
 class Scanner:
-    """An automaton over the windows of some items."""
+    """An automaton over the windows of some items, as sequences of word numbers."""
 
-    items: list[tuple[str, bytes]]
-    window: int = WINDOW_WORDS
-
-    def __post_init__(self) -> None:
+    def __init__(self, items: Items, window: int = WINDOW_WORDS) -> None:
         import ahocorasick
 
-        owners: dict[str, set[int]] = {}
-        for number, (_, text) in enumerate(self.items):
-            words = words_of(text)
-            for at in range(max(1, len(words) - self.window + 1) if words else 0):
-                key = b" ".join(words[at : at + self.window])
-                owners.setdefault(f" {key.decode('utf-8', 'replace')} ", set()).add(number)
-        self.automaton = ahocorasick.Automaton()
+        self.items, self.numbers = items, {}
+        owners: dict[tuple[int, ...], set[int]] = {}
+        for item, (_, text) in enumerate(items):
+            words = [self.numbers.setdefault(word, len(self.numbers) + 1) for word in words_of(text)]
+            for at in range(max(1, len(words) - window + 1) if words else 0):
+                owners.setdefault(tuple(words[at : at + window]), set()).add(item)
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
         for key, numbers in owners.items():
-            self.automaton.add_word(key, (len(key), key.count(" ") - 1, numbers))
+            self.automaton.add_word(key, (len(key), numbers))
         if owners:
             self.automaton.make_automaton()
-        self.empty = not owners
 
     def scan(self, text: bytes) -> tuple[int, list[tuple[int, int]], set[str]]:
         """Number of words, merged ranges of hit words (end exclusive) and ids of the items found."""
         words = words_of(text)
         spans: list[tuple[int, int]] = []
-        if not words or self.empty:
+        if not words or not self.numbers:
             return len(words), spans, set()
-        line = f" {b' '.join(words).decode('utf-8', 'replace')} "
         found: set[int] = set()
         hits = []
-        for end, (size, n_words, numbers) in self.automaton.iter(line):
-            hits.append((end - size + 1, n_words))
+        for last, (n_words, numbers) in self.automaton.iter(tuple([self.numbers.get(word, 0) for word in words])):
+            hits.append((last + 1 - n_words, last + 1))
             found |= numbers
-        if hits:
-            spaces = [at for at, char in enumerate(line) if char == " "]
-            for first, n_words in sorted((bisect_left(spaces, start), n) for start, n in hits):
-                if spans and first <= spans[-1][1]:
-                    spans[-1] = (spans[-1][0], max(spans[-1][1], first + n_words))
-                else:
-                    spans.append((first, first + n_words))
+        for first, end in sorted(hits):
+            if spans and first <= spans[-1][1]:
+                spans[-1] = (spans[-1][0], max(spans[-1][1], end))
+            else:
+                spans.append((first, end))
         return len(words), spans, {self.items[n][0] for n in found}
 
 
-def _blocks(items: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[str, bytes]]]:
+@lru_cache(maxsize=1)
+def scanner(items: Items, window: int = WINDOW_WORDS) -> Scanner:
+    """The scanner for ``items``, which a worker keeps for its next tasks."""
+    return Scanner(items, window)
+
+
+def _blocks(items: DataFrame, id_col: str, text_col: str) -> Iterator[Items]:
     """The benchmark's items in blocks of bounded size."""
     items = items.select(F.col(id_col).cast("string").alias("item_id"), F.col(text_col).cast("binary").alias("text")).dropna()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = -(-size // MAX_AUTOMATON_BYTES) or 1
     for number in range(n_blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number)
-        yield [(row.item_id, bytes(row.text)) for row in block.collect()]
+        yield tuple((row.item_id, bytes(row.text)) for row in block.collect())
 
 
 def find_benchmark(
@@ -105,11 +105,8 @@ def find_benchmark(
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     found = rows.withColumns({"n_words": F.lit(0).cast("long"), "spans": F.array().cast(SPANS), "items": F.array().cast("array<string>")})
-    blocks = list(_blocks(items, item_id_col, item_text_col))
-    for number, block in enumerate(blocks):
-        found = map_arrow(found, _add_hits(block, window), found.schema)
-        if number + 1 < len(blocks):
-            found = cut(found)
+    for number, block in enumerate(_blocks(items, item_id_col, item_text_col)):
+        found = map_arrow(cut(found) if number else found, _add_hits(block, window), found.schema)
     return found.drop("text")
 
 
@@ -135,15 +132,15 @@ def _merged(spans: list[dict[str, int]]) -> list[dict[str, int]]:
     return merged
 
 
-def _add_hits(block: list[tuple[str, bytes]], window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _add_hits(block: Items, window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Scans texts for one block of items and adds what it finds to the columns spans and items."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = Scanner(block, window)
+        scan = scanner(block, window).scan
         for batch in batches:
             counts, spans, items = [], [], []
             for text, old, names in zip(as_bytes(batch.column("text")), batch.column("spans").to_pylist(), batch.column("items").to_pylist(), strict=True):
-                n_words, new, found = scanner.scan(text)
+                n_words, new, found = scan(text)
                 counts.append(n_words)
                 spans.append(_merged(locate(text, new) + (old or [])))
                 items.append(sorted(found.union(names or [])))
@@ -157,12 +154,15 @@ def _add_hits(block: list[tuple[str, bytes]], window: int) -> Callable[[Iterator
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that hold no window of any item, with all columns as they are."""
-    for block in _blocks(items, item_id_col, item_text_col):
+    """The rows of ``docs`` that hold no window of any item, with all columns as they are.
+
+    NULL and empty texts are kept.
+    """
+    for number, block in enumerate(_blocks(items, item_id_col, item_text_col)):
 
-        def clean(block: list[tuple[str, bytes]] = block) -> Callable[[bytes], bool]:
-            scanner = Scanner(block)
-            return lambda text: not scanner.scan(text)[1]
+        def clean(block: Items = block) -> Callable[[bytes], bool]:
+            scan = scanner(block).scan
+            return lambda text: not scan(text)[1]
 
-        docs = filter_rows(docs, text_col, clean)
+        docs = filter_rows(cut(docs) if number else docs, text_col, clean)
     return docs

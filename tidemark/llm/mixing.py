@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import cut, deal
+from tidemark.llm.common import cut, deal, unused
 
 WORDS = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -122,7 +122,7 @@ def draw_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: f
     Columns: doc_id, source, mark (a hash of the text), size (words: runs of characters
     other than ASCII white space), source_size, target (of its source), taken (words, repeats
     counted) and parts: pass_no, first and n of each run of words, a pass over the source at a
-    time.  NULL and empty texts have no words and give none.  A NULL source is a source of
+    time, with the shard of the mix that it was dealt to and its position there.  NULL and empty texts have no words and give none.  A NULL source is a source of
     its own.  One row per row of ``docs``.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -131,16 +131,16 @@ def draw_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: f
     targets = cut(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share))
     placed = lay_out(sized).join(targets.select(F.col("source").alias("s"), "target"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
     columns = ["doc_id", "source", "mark", "size", "source_size", "target"]
-    empty = placed.where("size = 0").select(*columns, F.lit(0).cast("long").alias("taken"), F.array().cast("array<struct<pass_no:long,first:long,n:long>>").alias("parts"))
+    empty = placed.where("size = 0").select(*columns, F.lit(0).cast("long").alias("taken"), F.array().cast("array<struct<pass_no:long,first:long,n:long,shard:long,position:long>>").alias("parts"))
     end = F.col("offset") + F.col("size")
     blocks = F.sequence(F.floor(F.col("offset") / block_words), F.floor((end - 1) / block_words))
     pieces = placed.where("size > 0").withColumn("block", F.explode(blocks))
-    slots = draw_slots(targets, block_words).select(F.col("source").alias("s"), F.col("block").alias("b"), "pass_no", "words")
+    slots = draw_slots(targets, block_words).select(F.col("source").alias("s"), F.col("block").alias("b"), "pass_no", "words", "shard", "position")
     # There are as many slots as blocks, which Spark can't tell beforehand: no broadcast.
     drawn = pieces.join(slots.hint("merge"), F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")), "left")
     start = F.greatest(F.col("block") * block_words, F.col("offset"))
     n = F.greatest(F.least(F.col("block") * block_words + F.coalesce("words", F.lit(0)), end) - start, F.lit(0))
-    part = F.struct(F.col("pass_no").cast("long").alias("pass_no"), (start - F.col("offset")).alias("first"), n.alias("n"))
+    part = F.struct(F.col("pass_no").cast("long").alias("pass_no"), (start - F.col("offset")).alias("first"), n.alias("n"), "shard", "position")
     taken = drawn.groupBy(*columns, "offset").agg(F.sum(n).alias("taken"), F.sort_array(F.collect_list(F.when(n > 0, part))).alias("parts"))
     return taken.select(*columns, "taken", "parts").unionByName(empty)
 
@@ -151,17 +151,24 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: fl
     A document that lies across taken and untaken blocks is cut to its taken words; white
     space between them stays.  Documents of which nothing is taken are gone.  Rows alike in
     id, source and text are drawn alike.
+
+    A file of the result is one or more whole shards, and has its rows in the order in which the
+    shards were dealt; a row stands where the first of its parts was put.  Each shard thus
+    has its drawn share of every source, and reading on, a trainer meets them mixed.
     """
     drawn = draw_documents(docs, weights, share, id_col=id_col, text_col=text_col, source_col=source_col).where("taken > 0")
     drawn = drawn.groupBy("doc_id", "source", "mark", "size").agg(F.min("parts").alias("parts"))
     passes = drawn.withColumn("pass_no", F.explode(F.array_distinct(F.col("parts.pass_no"))))
     own = F.filter("parts", lambda part: part["pass_no"] == F.col("pass_no"))
     whole = F.aggregate(own, F.lit(0).cast("long"), lambda total, part: total + part["n"]) == F.col("size")
-    passes = passes.select(F.struct("doc_id", "source", "mark").alias("_of"), F.when(~whole, own).alias("_parts"))
+    of_name, parts_name, place_name = (unused(docs, name) for name in ("of", "parts", "place"))
+    place = F.array_min(F.transform(own, lambda part: F.struct(part["shard"].alias("shard"), part["position"].alias("position"))))
+    passes = passes.select(F.struct("doc_id", "source", "mark").alias(of_name), F.when(~whole, own).alias(parts_name), place.alias(place_name))
     text = F.coalesce(F.col(text_col), F.lit(""))
     of = F.struct(F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).cast("string").alias("source"), F.xxhash64(text).alias("mark"))
-    joined = docs.join(passes, of.eqNullSafe(F.col("_of")))
+    joined = docs.join(passes, of.eqNullSafe(F.col(of_name)))
     # Each piece is a word with the white space before it.
     words = F.split(text_col, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    cut_text = F.array_join(F.flatten(F.transform("_parts", lambda part: F.slice(words, (part["first"] + 1).cast("int"), part["n"].cast("int")))), "")
-    return joined.withColumn(text_col, F.when(F.col("_parts").isNull(), F.col(text_col)).otherwise(cut_text)).select(*docs.columns)
+    cut_text = F.array_join(F.flatten(F.transform(parts_name, lambda part: F.slice(words, (part["first"] + 1).cast("int"), part["n"].cast("int")))), "")
+    mixed = joined.withColumn(text_col, F.when(F.col(parts_name).isNull(), F.col(text_col)).otherwise(cut_text))
+    return mixed.repartition(F.col(place_name)["shard"]).sortWithinPartitions(place_name).select(*docs.columns)

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import as_bytes, cut, deal, map_arrow
+from tidemark.llm.common import as_bytes, broadcast_if_small, cut, deal, map_arrow, unused
 from tidemark.llm.components import connected_components
 from tidemark.llm.repetition import BYTE_BASE, BYTE_VALUES, WHITE_SPACE, WORD_BASE, mix, rolling_hashes
 
@@ -35,8 +35,8 @@ BATCH = 25
 _DICE = np.random.default_rng(11)
 FACTORS = _DICE.integers(0, 1 << 31, BANDS * ROWS).astype(np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
 OFFSETS = _DICE.integers(0, 1 << 32, BANDS * ROWS).astype(np.uint32)[:, None]
-#: Members of a bucket or group that are compared in one task; a larger one is compared in tiles.
-TILE = 4000
+#: Members of a bucket or group that are compared in one task, and shingles of their texts; a larger one is compared in tiles.
+TILE, TILE_SHINGLES = 4000, 8_000_000
 #: A tile gets one shared member for so many of its own, to link what is similar across tiles.
 SAMPLE = 16
 
@@ -152,28 +152,29 @@ def _links_within(groups: DataFrame, compare: Callable[[list[pa.Array]], tuple[n
 def _links_among(members: DataFrame, values: DataFrame, compare: Callable[[list[pa.Array]], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     """Links that ``compare`` finds among the members (group, id) of each group, by their ``values`` (id, value).
 
-    A large group is dealt out in tiles that share a sample of its members.  That links most
-    members, and only those outside the group's largest component then meet all tiles.
+    ``load`` says how many ordinary members one counts for.  A large group is dealt out in tiles
+    that share a sample of its members.  That links most members, and only those outside the
+    group's largest component then meet all tiles.
     """
-    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("least"))
-    small = members.join(sizes.where(f"n BETWEEN 2 AND {TILE}").select("group"), "group")
-    large = cut(sizes.where(f"n > {TILE}").select("group", "least", F.ceil(F.col("n") / TILE).alias("tiles")))
+    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.sum("load").alias("load"), F.min("id").alias("least")).where("n > 1")
+    small = members.join(sizes.where(f"load <= {TILE}").select("group"), "group").select("group", "id")
+    large = cut(sizes.where(f"load > {TILE}").select("group", "least", F.ceil(F.col("load") / TILE).alias("tiles")))
     with_values = lambda rows: rows.join(values, "id").select("group", "id", "value")
     if large.isEmpty():
         return _links_within(with_values(small), compare)
 
     up_to = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
-    tiled = members.join(F.broadcast(large), "group").withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
+    tiled = members.join(broadcast_if_small(large), "group").withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
     sampled = (F.col("id") == F.col("least")) | (F.pmod(F.xxhash64("id", F.lit(1)), F.col("tiles") * SAMPLE) == 0)
     dealt = tiled.withColumn("tile", F.explode(F.when(sampled, up_to("tiles")).otherwise(F.array("tile"))))
     dealt = dealt.select(F.xxhash64("group", "tile").alias("group"), "id")
     found = connected_components(_links_within(with_values(small.unionByName(dealt)), compare))
 
     tiled = tiled.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    counts = tiled.groupBy("group", "component").agg(F.count(F.lit(1)).alias("n"))
+    counts = tiled.groupBy("group", "component").agg(F.sum("load").alias("n"))
     apart = counts.groupBy("group").agg(F.max_by("component", F.struct("n", "component")).alias("main"), (F.sum("n") - F.max("n")).alias("apart"))
-    apart = apart.where("apart > 0").select("group", "main", F.ceil(F.col("apart") / TILE).alias("parts"))
-    tiled = tiled.join(F.broadcast(apart), "group").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    apart = cut(apart.where("apart > 0").select("group", "main", F.ceil(F.col("apart") / TILE).alias("parts")))
+    tiled = tiled.join(broadcast_if_small(apart), "group").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
     cell = lambda tile, part: F.struct(tile.alias("tile"), part.alias("part"))
     cells = F.transform(up_to("parts"), lambda part: cell(F.col("tile"), part))
     more = F.transform(up_to("tiles"), lambda tile: cell(tile, F.col("part")))
@@ -262,14 +263,16 @@ def find_near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_co
     sketches = cut(_sketch(rows, like))
     sets = sketches.where("doc_id IS NOT NULL AND print IS NOT NULL")
     # Equal sets continue as their smallest id.
-    nodes = sets.groupBy("print").agg(F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands"), F.min_by("marks", "doc_id").alias("marks"))
+    nodes = sets.groupBy("print").agg(F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands"), F.min_by("marks", "doc_id").alias("marks"), F.min("n_shingles").alias("n_shingles"))
     nodes = cut(nodes)
-    buckets = nodes.select(F.explode("bands").alias("group"), F.col("node").alias("id"))
+    buckets = nodes.select(F.explode("bands").alias("group"), F.col("node").alias("id"), F.lit(1).alias("load"))
     marks = nodes.select(F.col("node").alias("id"), F.col("marks").alias("value"))
     candidates = connected_components(_links_among(buckets, marks, _similar_signatures(like)))
 
     members = candidates.select(F.col("component").alias("group"), "id")
     members = members.unionByName(members.select("group", F.col("group").alias("id"))).distinct()
+    load = F.greatest(F.lit(1), F.ceil(F.col("n_shingles") * TILE / TILE_SHINGLES)).alias("load")
+    members = members.join(nodes.select(F.col("node").alias("id"), load), "id")
     texts = rows.select(F.col("doc_id").alias("id"), F.col("text").alias("value"))
     links = _links_among(members, texts, _similar_sets(like))
 
@@ -281,6 +284,10 @@ def find_near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_co
 
 
 def drop_near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` without all but one document of each group, with all columns as they are."""
-    gone = find_near_duplicates(docs, like, id_col, text_col).where("NOT kept").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, F.col(id_col) == F.col("_gone"), "left_anti")
+    """The rows of ``docs`` without all but one document of each group, with all columns as they are.
+
+    NULL, empty and wordless texts, and rows without an id, are kept.
+    """
+    name = unused(docs, "gone")
+    gone = find_near_duplicates(docs, like, id_col, text_col).where("NOT kept").select(F.col("doc_id").alias(name)).distinct()
+    return docs.join(gone, F.col(id_col) == F.col(name), "left_anti")
