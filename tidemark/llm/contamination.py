@@ -49,6 +49,8 @@ class Scanner:
             self.automaton.add_word(key, (len(key), numbers))
         if owners:
             self.automaton.make_automaton()
+            # Where words of the items follow one another, at least as many as in the shortest window.
+            self.familiar = re.compile(rb"\x01{%d,}" % min(map(len, owners)))
 
     def scan(self, text: bytes) -> tuple[int, list[tuple[int, int]], set[str]]:
         """Number of words, merged ranges of hit words (end exclusive) and ids of the items found."""
@@ -58,9 +60,11 @@ class Scanner:
             return len(words), spans, set()
         found: set[int] = set()
         hits = []
-        for last, (n_words, numbers) in self.automaton.iter(tuple([self.numbers.get(word, 0) for word in words])):
-            hits.append((last + 1 - n_words, last + 1))
-            found |= numbers
+        for run in self.familiar.finditer(bytes(map(self.numbers.__contains__, words))):
+            start, end = run.span()
+            for last, (n_words, numbers) in self.automaton.iter(tuple([self.numbers[word] for word in words[start:end]])):
+                hits.append((start + last + 1 - n_words, start + last + 1))
+                found |= numbers
         for first, end in sorted(hits):
             if spans and first <= spans[-1][1]:
                 spans[-1] = (spans[-1][0], max(spans[-1][1], end))
