@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import code_flag, keyword_flag, label, period_start, quarter_of
+from tidemark.functions.periods import MAX_YEAR
 from tidemark.operators.clean import SERIES_COLUMNS
 
 HOME_NATION = "N000000"
@@ -104,3 +105,39 @@ def fact_productivity(observations: DataFrame, dim: DataFrame, context: DataFram
         F.coalesce("series_label", F.lit("")).alias("series_label"),
         F.coalesce("is_manufacturing", F.lit(False)).alias("is_manufacturing"),
     )
+
+
+KNOWN, INTERPOLATED, CARRIED = "KNOWN", "INTERPOLATED", "CARRIED"
+
+
+def observation_population(fact: DataFrame, population: DataFrame, nation: str = HOME_NATION) -> DataFrame:
+    """Every fact row with the nation's population at its date, so that missing years leave no gaps.
+
+    A year's figure holds on 1 January.  In between, population follows the straight line to the
+    next known figure (INTERPOLATED), and after the last one it stays (CARRIED); before the first, and
+    for rows without a date, it is NULL.  Figures of 0 or less don't count.
+
+    The figures around a date depend on its year alone, so they are found once for each year
+    that occurs, and the facts meet them in a plain join.
+    """
+    figures = population.where((F.col("nation_id") == nation) & (F.col("population") > 0) & F.col("year").between(-MAX_YEAR, MAX_YEAR))
+    figures = figures.select("year", F.struct(F.make_date("year", F.lit(1), F.lit(1)).alias("day"), F.col("population").cast("double").alias("people")).alias("figure"))
+    years = fact.select("year").distinct().join(figures, "year", "full")
+    in_order = Window.orderBy("year")  # one row per year
+    around = years.select(
+        "year",
+        F.last("figure", ignorenulls=True).over(in_order).alias("before"),
+        F.first("figure", ignorenulls=True).over(in_order.rowsBetween(1, Window.unboundedFollowing)).alias("after"),
+    )
+    day, before, after = F.col("observation_date"), F.col("before"), F.col("after")
+    share = F.date_diff(day, before["day"]) / F.date_diff(after["day"], before["day"])
+    known = day.isNotNull() & before.isNotNull()
+    return fact.join(around, "year", "left").select(
+        "series_id",
+        "year",
+        "period",
+        "observation_date",
+        "value",
+        F.when(known, F.when((day == before["day"]) | after.isNull(), before["people"]).otherwise(before["people"] + (after["people"] - before["people"]) * share)).alias("population"),
+        F.when(known, F.when(day == before["day"], KNOWN).when(after.isNull(), CARRIED).otherwise(INTERPOLATED)).alias("basis"),
+    )

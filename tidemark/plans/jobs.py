@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import analysis, clean, codes, forecasts, metrics, releases
+from tidemark.operators import analysis, breaks, clean, codes, enrich, forecasts, metrics, releases
 from tidemark.plans.datasets import Datasets
 from tidemark.session import apply_runtime_conf
 from tidemark.sources.layers import LayerStore
@@ -284,3 +284,14 @@ def live_anomaly_review(spark: SparkSession, source_dir: str) -> DataFrame:
 def forecast_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every series' next four quarters with a range, and the same for its last four as a test."""
     return forecasts.forecast_series(datasets_for(spark, source_dir).clean_observations)
+
+
+def growth_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every series' stretches of steady growth and the shifts between them."""
+    return breaks.growth_breaks(datasets_for(spark, source_dir).series_quarterly_metrics)
+
+
+def observation_population(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every observation with the home nation's population at its date."""
+    ds = datasets_for(spark, source_dir)
+    return enrich.observation_population(ds.fact_productivity, ds.clean_population, ds.home_nation)
