@@ -10,6 +10,7 @@ Each raw table is stored as one Parquet dataset named after the source it lands:
 * ``download_audit``   the download audit log
 * ``pr_data_releases`` observation lines of every data release
 * ``landed_files``     files that download runs wrote to storage
+* ``pr_period``, ``pr_footnote``, ``pr_duration``, ``pr_seasonal``  code files (all text)
 
 Reads are lazy; Catalyst prunes columns and pushes filters into the scans.
 """
