@@ -1,4 +1,4 @@
-"""Keep-the-greatest deduplication."""
+"""Keep-the-greatest deduplication, and lineage cuts."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import shared_dir
+
 
 def keep_greatest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the row greatest on ``order`` compared left to right,
@@ -21,3 +23,9 @@ def keep_greatest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     """
     best = F.max(F.struct(*[F.col(c) for c in order])).alias("_best")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order])
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the session's shared checkpoint folder, for plans that read it several times."""
+    shared_dir(df.sparkSession)  # names the folder where local mode has none yet
+    return df.checkpoint()

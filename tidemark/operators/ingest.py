@@ -8,7 +8,7 @@ that accounts for a large share of attempts never lands whole on one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.common import keep_greatest
@@ -159,3 +159,67 @@ def failing_files(audit: DataFrame) -> DataFrame:
         "last_error",
         "last_http_status",
     )
+
+
+def count_attempts(audit: DataFrame) -> DataFrame:
+    """How often the log holds each (file_name, downloaded_at_utc, status) of successes and failures; works on streams too."""
+    known = F.col("file_name").isNotNull() & F.col("downloaded_at_utc").isNotNull() & F.col("status").isin(SUCCESS, FAILED)
+    return audit.where(known).groupBy("file_name", "downloaded_at_utc", "status").agg(F.count(F.lit(1)).alias("attempts"))
+
+
+def download_outages(attempts: DataFrame) -> DataFrame:
+    """Each file's runs of failures without a success between them, from its counted attempts.
+
+    At equal times a success counts as earlier than a failure.  ``recovered_at`` is the time of the
+    next success, NULL while the outage lasts.
+    """
+    failed = F.col("status") == FAILED
+    at = F.col("downloaded_at_utc")
+    in_order = Window.partitionBy("file_name").orderBy(at, failed)
+    # A success starts a stretch, which holds the failures up to the next success.
+    stretches = attempts.withColumn("stretch", F.count_if(~failed).over(in_order)).groupBy("file_name", "stretch").agg(
+        F.min(F.when(failed, at)).alias("started_at"),
+        F.max(F.when(failed, at)).alias("last_failure_at"),
+        F.sum(F.when(failed, F.col("attempts"))).alias("failures"),
+        F.min(F.when(~failed, at)).alias("succeeded_at"),
+    )
+    recovered = F.lead("succeeded_at").over(Window.partitionBy("file_name").orderBy("stretch"))
+    outages = stretches.withColumn("recovered_at", recovered).where("started_at IS NOT NULL")
+    return outages.select("file_name", "started_at", "last_failure_at", "failures", "recovered_at")
+
+
+MISSING, OVERDUE, ON_TIME = "MISSING", "OVERDUE", "ON_TIME"
+
+
+def source_freshness(entries: DataFrame) -> DataFrame:
+    """Whether each file ever listed is overdue for an update, by its own longest wait so far, or gone.
+
+    ``entries`` are the deduplicated entries of all listing pages.  They are reduced to one row per
+    file first, which holds its distinct modification times.
+    """
+    page = F.struct("fetched_at", "listing_id")
+    files = entries.groupBy("base_url", "file_name").agg(
+        F.array_sort(F.collect_set(F.unix_micros("source_modified_at"))).alias("times"),
+        F.max("source_modified_at").alias("latest_modified_at"),
+        F.max(page).alias("last_page"),
+    )
+    directories = files.groupBy("base_url").agg(F.max("last_page").alias("latest_page"))
+    days = lambda micros: micros / F.lit(86_400_000_000)
+    waits = F.zip_with("times", F.slice("times", 2, F.size("times") + 1), lambda time, following: following - time)
+    judged = files.join(directories, "base_url").select(
+        "base_url",
+        "file_name",
+        F.size("times").cast("bigint").alias("versions"),
+        "latest_modified_at",
+        F.col("latest_page.fetched_at").alias("checked_at"),
+        days(F.array_max(waits)).alias("longest_wait_days"),
+        days(F.unix_micros("latest_page.fetched_at") - F.unix_micros("latest_modified_at")).alias("wait_days"),
+        (F.col("last_page") < F.col("latest_page")).alias("missing"),
+    )
+    status = (
+        F.when(F.col("missing"), MISSING)
+        .when(F.col("longest_wait_days").isNull(), UNKNOWN)
+        .when(F.col("wait_days") > F.col("longest_wait_days"), OVERDUE)
+        .otherwise(ON_TIME)
+    )
+    return judged.withColumn("status", status).drop("missing")

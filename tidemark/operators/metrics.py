@@ -125,6 +125,15 @@ GAP_CROSSING_COLUMNS = [
 GAP_COLUMNS = ["series_id", "gap_count", "missing_quarters", "first_missing_year", "first_missing_quarter"]
 
 
+#: Duration codes whose values are percent changes already.
+CHANGE_CODES = ("2", "3")
+
+
+def growth() -> Column:
+    """A quarterly row's growth in percent: its change on the quarter before, or the value itself where the series states changes."""
+    return F.when(F.col("duration_code").isin(*CHANGE_CODES), F.col("value")).otherwise(F.col("qoq_change_pct"))
+
+
 def series_window(*order: str, key: str = "series_id") -> Window:
     return Window.partitionBy(key).orderBy(*order)
 

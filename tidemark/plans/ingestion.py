@@ -68,6 +68,16 @@ def detect_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.detect_changes(listed, ingest.latest_version(raw.audit))
 
 
+def download_outages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every file's download outages in the audit log so far, with their failures and recovery."""
+    return ingest.download_outages(ingest.count_attempts(_raw(spark, source_dir).audit))
+
+
+def source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Files that are overdue for an update by their own history, or gone from their directory."""
+    return ingest.source_freshness(listing_pages.dedupe_listing(listing_pages.parse_listing(_raw(spark, source_dir).listings)))
+
+
 def verify_landed_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every logged download against the file in storage and the size that its listing states."""
     raw = _raw(spark, source_dir)

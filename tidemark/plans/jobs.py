@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import analysis, breaks, clean, codes, enrich, forecasts, metrics, releases
+from tidemark.operators import analysis, breaks, clean, codes, comovement, enrich, forecasts, metrics, peers, releases, seasonality
 from tidemark.plans.datasets import Datasets
 from tidemark.session import apply_runtime_conf
 from tidemark.sources.layers import LayerStore
@@ -295,3 +295,24 @@ def observation_population(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every observation with the home nation's population at its date."""
     ds = datasets_for(spark, source_dir)
     return enrich.observation_population(ds.fact_productivity, ds.clean_population, ds.home_nation)
+
+
+def peer_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarters whose growth is extreme among all series of the same measure."""
+    return peers.peer_outliers(datasets_for(spark, source_dir).anomaly_scores)
+
+
+def sector_breadth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rising and falling series per quarter, measure and sector, and the median growth."""
+    return peers.sector_breadth(datasets_for(spark, source_dir).series_quarterly_metrics)
+
+
+def comoving_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of series whose quarterly growth moves together."""
+    return comovement.comoving_series(datasets_for(spark, source_dir).series_quarterly_metrics)
+
+
+def seasonal_adjustment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trend, seasonal effect and adjusted value of every series published unadjusted."""
+    ds = datasets_for(spark, source_dir)
+    return seasonality.seasonal_adjustment(ds.clean_observations, ds.dim_series)
