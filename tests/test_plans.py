@@ -6,8 +6,11 @@ import re
 
 import pytest
 
+from tidemark.operators.common import stored
+from tidemark.plans import refresh, validation
 from tidemark.plans.datasets import Datasets
 from tidemark.plans.jobs import datasets_for
+from tidemark.sources.layers import LayerStore
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -51,3 +54,39 @@ def test_scans_read_only_needed_columns(ds):
 def test_lookups_are_broadcast(ds):
     plan = _plan(ds.clean_series)
     assert plan.count("BroadcastHashJoin") >= 3
+
+
+def _depth(line: str) -> int:
+    return len(line) - len(line.lstrip(" :+-"))
+
+
+def test_trailing_statistics_are_computed_before_texts_are_joined(ds):
+    lines = _plan(ds.anomaly_scores).splitlines()
+    start = next(i for i, line in enumerate(lines) if "Window [" in line)
+    below = []
+    for line in lines[start + 1 :]:
+        if _depth(line) <= _depth(lines[start]):
+            break
+        below.append(line)
+    assert any("pr_data" in line for line in below)
+    assert not any("pr_series" in line for line in below)
+
+
+def test_intermediate_tables_are_kept_as_columns(spark):
+    kept = stored(spark.range(3).selectExpr("id", "id * 2 AS twice"))
+    assert kept.inputFiles() and all(name.endswith(".parquet") for name in kept.inputFiles())
+    assert sorted(tuple(row) for row in kept.collect()) == [(0, 0), (1, 2), (2, 4)]
+
+
+def test_refresh_stores_every_table_once(spark, data_dir, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(LayerStore, "write", lambda self, df, layer, name, **_: written.append((layer, name)) or df)
+    tables = refresh.refresh_layers(spark, f"{data_dir}/sf0.001", str(tmp_path))
+    assert sorted(written) == sorted((layer, name) for layer, name, _ in tables)
+
+
+def test_accepted_values_are_checked_without_storing_all_statistics(spark, data_dir, monkeypatch):
+    names = []
+    monkeypatch.setattr(Datasets, "materialize", lambda self, more, store=None: names.extend(more) or self)
+    validation.run_check_accepted_values(spark, f"{data_dir}/sf0.001")
+    assert names == ["clean_observations"]
