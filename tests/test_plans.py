@@ -61,7 +61,8 @@ def _depth(line: str) -> int:
 
 
 def test_trailing_statistics_are_computed_before_texts_are_joined(ds):
-    lines = _plan(ds.anomaly_scores).splitlines()
+    # Expressions may hold line breaks; only lines that start with a branch are operators.
+    lines = [line for line in _plan(ds.anomaly_scores).split("\n") if re.match(r"[ :]*[+:]- ", line)]
     start = next(i for i, line in enumerate(lines) if "Window [" in line)
     below = []
     for line in lines[start + 1 :]:
