@@ -49,6 +49,11 @@ def test_layer_roundtrip_equals_fact(spark, data_dir):
     assert_same_rows(again.collect(), fact.collect())
 
 
+def test_layer_roundtrip_stores_compactly(spark, data_dir):
+    files = bronze.layer_roundtrip(spark, f"{data_dir}/sf0.001").inputFiles()
+    assert files and all(".zstd." in name for name in files)
+
+
 def test_append_audit_upgrades_and_appends_by_name(spark, tmp_path):
     t = datetime(2024, 3, 1)
     old = spark.createDataFrame([("f1", "u", t, t, 200, "SUCCESS", None, None, "r1")], AUDIT_SCHEMA).drop("change_type")

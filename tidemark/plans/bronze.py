@@ -65,6 +65,7 @@ def layer_roundtrip(spark: SparkSession, source_dir: str, name: str = "fact_prod
     (
         fact.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
+        .option("compression", "zstd")
         .partitionBy("year")
         .option("path", location)
         .saveAsTable(name)
