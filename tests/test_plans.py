@@ -73,6 +73,11 @@ def test_trailing_statistics_are_computed_before_texts_are_joined(ds):
     assert not any("pr_series" in line for line in below)
 
 
+def test_filter_by_severity_does_not_sort_trailing_values(ds):
+    filters = [line for line in ds.anomaly_events._jdf.queryExecution().optimizedPlan().toString().split("\n") if re.match(r"[ :]*[+:]- Filter ", line)]
+    assert filters and not any("sort_array" in line for line in filters)
+
+
 def test_intermediate_tables_are_kept_as_columns(spark):
     kept = stored(spark.range(3).selectExpr("id", "id * 2 AS twice"))
     assert kept.inputFiles() and all(name.endswith(".parquet") for name in kept.inputFiles())
