@@ -7,6 +7,7 @@ import re
 import pytest
 
 from tidemark.operators.common import stored
+from tidemark.operators.quality import missing_keys
 from tidemark.plans import refresh, validation
 from tidemark.plans.datasets import Datasets
 from tidemark.plans.jobs import datasets_for
@@ -84,6 +85,30 @@ def test_intermediate_tables_are_kept_as_columns(spark):
     assert sorted(tuple(row) for row in kept.collect()) == [(0, 0), (1, 2), (2, 4)]
 
 
+def test_tables_that_derive_from_stored_observations_need_no_shuffle_of_them(spark, data_dir):
+    kept = datasets_for(spark, f"{data_dir}/sf0.001").materialize(["clean_observations", "clean_series"])
+    before = datasets_for(spark, f"{data_dir}/sf0.001")
+    assert sorted(map(str, kept.clean_observations.collect())) == sorted(map(str, before.clean_observations.collect()))
+    assert not any(table.name.startswith("clean_observations") for table in spark.catalog.listTables())
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        unique = kept.enrich_observations.groupBy(*validation.OBSERVATION_KEY).count()
+        missing = missing_keys(kept.clean_observations, kept.fact_productivity, validation.OBSERVATION_KEY)
+        for df in (kept.anomaly_scores, unique, missing):
+            lines = [line for line in _plan(df).split("\n") if re.match(r"[ :]*[+:]- ", line)]
+            for i, line in enumerate(lines):
+                if "Exchange " in line:
+                    below = []
+                    for other in lines[i + 1 :]:
+                        if _depth(other) <= _depth(line):
+                            break
+                        below.append(other)
+                    assert not any(re.search(r"FileScan.*\bperiod#", other) for other in below), line
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_refresh_stores_every_table_once(spark, data_dir, tmp_path, monkeypatch):
     written = []
     monkeypatch.setattr(LayerStore, "write", lambda self, df, layer, name, **_: written.append((layer, name)) or df)
